@@ -32,7 +32,7 @@ def threshold_curve(df: DataFrame, label: str = "label", score: str = "score", n
     totals = df.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) != 1).alias("N"))
     run = prefix_sums(per, ["threshold"], {"tp": F.col("pos").cast("bigint"), "fp": F.col("neg").cast("bigint")},
                       n_buckets=n_buckets, descending=True)
-    run = _attach(run, totals)
+    run = attach_one_row(run, totals)
     return run.select(
         "threshold", "tp", "fp", (F.col("N") - F.col("fp")).alias("tn"), (F.col("P") - F.col("tp")).alias("fn"),
         F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("precision"),
@@ -41,7 +41,7 @@ def threshold_curve(df: DataFrame, label: str = "label", score: str = "score", n
         "pos", "neg", "P", "N")
 
 
-def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row (a broadcast join on a constant key)."""
     return df.withColumn("_one", F.lit(0)).join(F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one")
 
