@@ -117,7 +117,7 @@ def stream_hourly(spark: SparkSession, data_dir: str, source: str | None = None,
     hour and class."""
     from tessera.sources.tables import stream_table
     base = state_path or work_path(spark, "streams", "card_hourly", source=source or data_dir)
-    stream = (stream_table(spark, source or data_dir, "card_txns", max_files_per_trigger)
+    stream = (stream_table(spark, data_dir, "card_txns", max_files_per_trigger, parts_dir=source)
               .select("txn_id", "time_s", "amount", "class",
                       F.floor(F.col("time_s") / 3600).cast("bigint").alias("hour")))
     dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", ["txn_id", "hour"], "hour")

@@ -74,7 +74,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, source: str | None =
     distinct ratings and raters per UTC rating day. Late rows land on their own day (no watermark)."""
     from tessera.sources.tables import stream_table
     base = state_path or work_path(spark, "streams", "ratings_daily", source=source or data_dir)
-    stream = (stream_table(spark, source or data_dir, "ratings", max_files_per_trigger)
+    stream = (stream_table(spark, data_dir, "ratings", max_files_per_trigger, parts_dir=source)
               .where(valid_rating()).withColumn("rated_day", epoch_to_utc_day("timesp")))
     keys = ["user_id", "item_id", "rating", "timesp", "rated_day"]
     dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "rated_day")

@@ -32,7 +32,7 @@ SCHEMAS: dict[str, str] = {
     "articles": "doc_id bigint, file_name string, body string",
     "anchors": "esn string, actual_in_service_date string, rel_build_date string",
     "readings": "engine_serial_number string, report_date string, received_at timestamp_ntz, oil_temp double, "
-                "coolant_temp double, fuel_rate double, rpm int, fault_code string",
+                "coolant_temp double, rpm int, fuel_rate double, fault_code string",
     "bank_calls": "call_id bigint, age int, job string, marital string, education string, `default` string, "
                   "housing string, loan string, contact string, month string, day_of_week string, "
                   "duration int, campaign int, pdays int, previous int, poutcome string, emp_var_rate double, "
@@ -59,16 +59,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 parts_dir: str | None = None) -> DataFrame:
     """Read table ``name`` as a stream of micro-batches.
 
-    ``source`` is either a folder holding ``<name>.parquet`` (a single file or a folder of part files)
-    or a folder of Parquet part files itself. New files appearing there are picked up by later batches.
+    By default the stream reads ``<data_dir>/<name>.parquet``. With ``parts_dir`` it reads a folder of
+    Parquet part files instead, and files added there later are picked up by later batches.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = source.rstrip("/")
-    if not path.endswith(".parquet"):
-        path = f"{path}/{name}.parq[u]et"
-    return reader.parquet(path)
+    if parts_dir:
+        return reader.parquet(parts_dir)
+    # A glob (not the bare file path) lets the file source list a single-file table.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parq[u]et")

@@ -43,3 +43,34 @@ def test_approx_distinct_within_bounds(spark, sf001):
     assert set(got) == {k for k, _ in exact}
     for k, n in exact:
         assert abs(got[k] - n) <= max(0.06 * n, 0.5)
+
+
+def test_upsert_order_free_and_idempotent(spark, sf001):
+    import tempfile
+    table = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    raw = spark.read.parquet(f"{sf001}/ratings.parquet")
+    h = F.pmod(F.xxhash64("user_id", "item_id", "timesp", "rating"), F.lit(3))
+    batches = [raw.where(h == i) for i in range(3)]
+    for b in (batches[2], batches[0], batches[2], batches[1]):
+        out = R.upsert_latest_ratings(spark, sf001, table_path=table, batch=b)
+    assert_matches(out, R.RATINGS_UPSERT_LATEST_SQL, sf001)
+
+
+def test_similarity_hand_worked(spark):
+    from tessera.operators import similarity
+    rows = [(1, 10, 1), (1, 20, 2), (2, 10, 2), (2, 20, 2), (3, 10, 3), (3, 20, 5), (4, 10, 4), (5, 20, 1), (6, 20, 1)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating int")
+    r = similarity.with_similarities(similarity.pair_statistics(df, slice_rows=1)).first()
+    assert (r["n"], r["na"], r["nb"]) == (3, 4, 5)
+    assert abs(r["pearson"] - 0.866025) < 1e-6 and abs(r["shrunk"] - 0.199852) < 1e-6
+    assert abs(r["cosine"] - 0.977008) < 1e-6 and abs(r["jaccard"] - 0.5) < 1e-12
+
+
+def test_salted_pairs_equal_plain_pairs(spark, sf001):
+    from tessera.operators import similarity
+    from tessera.plans.common import current_ratings
+    cur = current_ratings(spark.read.parquet(f"{sf001}/ratings.parquet")).select("user_id", "item_id", "rating")
+    a = similarity.self_pairs(cur, "user_id", "item_id", "rating", slice_rows=3)
+    b = similarity.self_pairs(cur, "user_id", "item_id", "rating", slice_rows=100000)
+    assert a.count() == b.count() == a.distinct().count()
+    assert a.exceptAll(b).count() == 0
