@@ -41,7 +41,7 @@ def feature_stages(numeric: list[str], categorical: list[str], one_hot: bool, sc
 
 
 def cross_validate(pipeline: Pipeline, grid, evaluator, train: DataFrame, folds: int = 3, seed: int = 42,
-                   parallelism: int = 2) -> CrossValidatorModel:
+                   parallelism: int = 4) -> CrossValidatorModel:
     """k-fold cross-validation over ``grid``; the training frame is cached for the duration of the fits."""
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         seed=seed, parallelism=parallelism)

@@ -171,7 +171,7 @@ def _fit_or_load(spark: SparkSession, data_dir: str, rows: DataFrame, steps: int
     return anomaly.load_autoencoder(spark, path)
 
 
-def autoencoder_flags(spark: SparkSession, data_dir: str, steps: int = 300) -> DataFrame:
+def autoencoder_flags(spark: SparkSession, data_dir: str, steps: int = 150) -> DataFrame:
     """Train the 29-10-2-10-29 tanh autoencoder, score mean squared reconstruction error per transaction
     and flag errors strictly above the mean error; confusion counts of the flag are written next to the model."""
     rows = _autoencoder_rows(spark, data_dir)
@@ -184,7 +184,7 @@ def autoencoder_flags(spark: SparkSession, data_dir: str, steps: int = 300) -> D
     return out
 
 
-def pretrained_classifier(spark: SparkSession, data_dir: str, steps: int = 300) -> DataFrame:
+def pretrained_classifier(spark: SparkSession, data_dir: str, steps: int = 150) -> DataFrame:
     """Logistic regression on the autoencoder's frozen 2-wide code, trained on a class-balanced hash split."""
     rows = _autoencoder_rows(spark, data_dir)
     model = _fit_or_load(spark, data_dir, rows, steps)

@@ -29,7 +29,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ratings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Validate raw ratings, quarantine bad rows with a reason, keep repeated deliveries once and write
-    the clean table partitioned by rating day (overwriting any earlier run). Returns the written table."""
+    the clean table partitioned by rating day (overwriting any earlier run). Returns the rows written."""
     out_path = out_path or work_path(spark, "ratings_clean", source=data_dir)
     raw = _ratings(spark, data_dir)
     reason = (F.when(F.col("rating").isNull(), F.lit("null_rating"))
@@ -40,8 +40,11 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_path: str | None = No
     clean = (raw.where(valid_rating()).dropDuplicates()
                 .withColumn("rated_at", F.timestamp_seconds("timesp"))
                 .withColumn("rated_day", epoch_to_utc_day("timesp")))
-    clean.write.mode("overwrite").partitionBy("rated_day").parquet(out_path)
-    return spark.read.parquet(out_path).select("user_id", "item_id", "rating", "timesp", "rated_at", "rated_day")
+    # Range partitioning on (day, user) keeps each task to a few consecutive days (few open files) and
+    # splits a busy day over several tasks instead of one.
+    (clean.repartitionByRange("rated_day", "user_id").sortWithinPartitions("rated_day")
+          .write.mode("overwrite").partitionBy("rated_day").parquet(out_path))
+    return clean.select("user_id", "item_id", "rating", "timesp", "rated_at", "rated_day")
 
 
 RATINGS_INGEST_VALIDATED_SQL = """

@@ -94,14 +94,15 @@ def _valid_distinct_readings(readings: DataFrame) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine malformed report dates, keep repeated deliveries once and write a table partitioned by
-    report day (overwriting an earlier run). Returns the written table."""
+    report day (overwriting an earlier run). Returns the rows written."""
     out_path = out_path or work_path(spark, "readings_clean", source=data_dir)
     raw = _readings(spark, data_dir)
     (raw.where(parse_compact_date("report_date").isNull()).withColumn("reason", F.lit("malformed_report_date"))
         .write.mode("overwrite").parquet(out_path + "_quarantine"))
     clean = _valid_distinct_readings(raw).drop("report_date")
-    clean.write.mode("overwrite").partitionBy("report_day").parquet(out_path)
-    return spark.read.parquet(out_path).select(*CLEAN_COLUMNS)
+    (clean.repartitionByRange("report_day", "engine_serial_number").sortWithinPartitions("report_day")
+          .write.mode("overwrite").partitionBy("report_day").parquet(out_path))
+    return clean.select(*CLEAN_COLUMNS)
 
 
 _VALID_READINGS_SQL = """
