@@ -16,7 +16,7 @@ from tessera.functions.hashing import hash_fraction
 from tessera.functions.text import normalize_name
 from tessera.operators import aggregates, relational, similarity, windows
 from tessera.plans.common import CURRENT_RATINGS_SQL, current_ratings, hash_fraction_sql, valid_rating
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
 from tessera.streaming import dedup_sink, merge_table
 
@@ -276,7 +276,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timesp, item_id
 
 def item_pair_similarities(spark: SparkSession, data_dir: str, slice_rows: int = 4096) -> DataFrame:
     """Every item pair with a common rater: co-rating sums, rater totals and four similarity scores."""
-    cur = current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating")
+    # Current ratings feed four branches (rater sizes, both join sides, item counts); materialising them
+    # once in the checkpoint folder replaces four aggregations of the raw table with one.
+    cur = cut_lineage(current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating"))
     scored = similarity.with_similarities(similarity.pair_statistics(cur, slice_rows=slice_rows))
     return scored.select("item_a", "item_b", "n", "na", "nb", "pearson", "shrunk", "cosine", "jaccard")
 
@@ -308,7 +310,7 @@ def item_similarity_top(spark: SparkSession, data_dir: str, search: str = "the",
 
     Only ratings of seed items are paired (seed side first), so the job never forms the full pair table.
     """
-    cur = current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating")
+    cur = cut_lineage(current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating"))
     titles = read_table(spark, data_dir, "titles").select("item_id", "title")
     seeds = titles.where(F.lower(F.col("title")).contains(search.lower())).select(F.col("item_id").alias("seed_id"))
     seed_rows = cur.join(relational.bounded_broadcast(seeds), cur["item_id"] == seeds["seed_id"], "left_semi")
