@@ -76,11 +76,14 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, source: str | None =
     """Stream ratings, keep each distinct valid rating once across batches and restarts, and count
     distinct ratings and raters per UTC rating day. Late rows land on their own day (no watermark)."""
     from tessera.sources.tables import stream_table
-    base = state_path or work_path(spark, "streams", "ratings_daily", source=source or data_dir)
+    base = state_path or work_path(spark, "streams", "ratings_daily_by_month", source=source or data_dir)
     stream = (stream_table(spark, data_dir, "ratings", max_files_per_trigger, parts_dir=source)
-              .where(valid_rating()).withColumn("rated_day", epoch_to_utc_day("timesp")))
-    keys = ["user_id", "item_id", "rating", "timesp", "rated_day"]
-    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "rated_day")
+              .where(valid_rating()).withColumn("rated_day", epoch_to_utc_day("timesp"))
+              .withColumn("rated_month", F.trunc("rated_day", "month")))
+    # The sink is partitioned by month: a batch re-reads only the months it touches, with far fewer
+    # folders than one per day.
+    keys = ["user_id", "item_id", "rating", "timesp", "rated_month"]
+    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "rated_month")
     rows = dedup_sink.read_distinct_table(spark, base + "/table")
     return rows.groupBy("rated_day").agg(F.count(F.lit(1)).alias("n_ratings"),
                                          F.count_distinct("user_id").alias("n_users"))

@@ -118,11 +118,12 @@ def stream_daily_stats(spark: SparkSession, data_dir: str, source: str | None =
     """Stream readings, keep valid distinct rows once across batches and restarts (late rows included),
     and report per engine and day the count, mean oil temperature and latest arrival."""
     from tessera.sources.tables import stream_table
-    base = state_path or work_path(spark, "streams", "readings_daily", source=source or data_dir)
+    base = state_path or work_path(spark, "streams", "readings_daily_by_month", source=source or data_dir)
     stream = (stream_table(spark, data_dir, "readings", max_files_per_trigger, parts_dir=source)
-              .withColumn("report_day", parse_compact_date("report_date")).where(F.col("report_day").isNotNull()))
-    keys = [c for c in READING_COLUMNS] + ["report_day"]
-    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "report_day")
+              .withColumn("report_day", parse_compact_date("report_date")).where(F.col("report_day").isNotNull())
+              .withColumn("report_month", F.trunc("report_day", "month")))
+    keys = [c for c in READING_COLUMNS] + ["report_month"]
+    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "report_month")
     rows = dedup_sink.read_distinct_table(spark, base + "/table")
     return rows.groupBy("engine_serial_number", "report_day").agg(
         F.count(F.lit(1)).alias("n"), F.avg("oil_temp").alias("mean_oil"), F.max("received_at").alias("last_received"))
