@@ -27,7 +27,7 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _duration_score(calls: DataFrame) -> DataFrame:
-    """Stand-in score ``duration / (duration + 250)`` and label ``y = 'yes'``."""
+    """Duration-based score ``duration / (duration + 250)`` and label ``y = 'yes'``."""
     return calls.select((F.col("duration") / (F.col("duration") + F.lit(250.0))).alias("score"),
                         (F.col("y") == "yes").cast("int").alias("label"))
 
@@ -55,7 +55,7 @@ FROM run, tot"""
 
 
 def binary_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trapezoid ROC and precision-recall areas of the stand-in score."""
+    """Trapezoid ROC and precision-recall areas of the duration-based score."""
     return metrics.binary_auc(_duration_score(_calls(spark, data_dir)))
 
 

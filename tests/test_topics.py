@@ -22,6 +22,7 @@ def test_matches_sql(spark, job, sql, folder):
 
 
 def test_tokens_hand_worked(spark):
+    # Made-up text for the test: punctuation, an apostrophe, U+2212, accents and stop words.
     df = spark.createDataFrame([(1, "The Cat's hat_is@on the−mat; Ünïcode  A"), (2, ""), (3, None)],
                                "doc_id long, body string")
     got = {r["doc_id"]: r["tokens"] for r in text.tokenize(df, "doc_id", "body").collect()}
