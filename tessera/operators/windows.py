@@ -129,3 +129,30 @@ def prefix_sums(df: DataFrame, order: list[str], values: dict[str, Column], n_bu
 def index_rows(df: DataFrame, order: list[str], out: str = "idx", n_buckets: int = 64) -> DataFrame:
     """Consecutive row numbers from 0 in ``order`` without gaps, computed range by range."""
     return prefix_sums(df, order, {out: F.lit(1).cast("bigint")}, n_buckets).withColumn(out, F.col(out) - 1)
+
+
+def split_row_number(df: DataFrame, keys: list[str], order: list[str], out: str = "seq",
+                     hot_rows: int = 1_000_000, pieces: int = 64) -> DataFrame:
+    """``row_number()`` per key in ``order`` (from 1), without putting a hot key into one task.
+
+    Keys with more than ``hot_rows`` rows are cut into up to ``pieces`` ranges of the first order column
+    (cut points from approximate quantiles of those keys only). Each (key, range) is numbered in its own
+    task and the ranges' row counts are accumulated per key into offsets. Rows that tie on the first
+    order column always fall in the same range, so the numbering equals a plain ``row_number``.
+    """
+    first = order[0]
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    probs = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
+    hot = (df.join(sizes.where(F.col("_rows") > hot_rows), keys, "left_semi")
+             .groupBy(*keys).agg(F.percentile_approx(F.col(first).cast("double"), probs, 10000).alias("_cuts")))
+    with_cuts = df.join(hot, keys, "left")
+    piece = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(first).cast("double"))), F.lit(0))
+    keyed = with_cuts.withColumn("_piece", piece).drop("_cuts")
+    local = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    keyed = keyed.withColumn("_local", F.row_number().over(local))
+    counts = keyed.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    return (keyed.join(offsets, keys + ["_piece"])
+                 .withColumn(out, (F.col("_off") + F.col("_local")).cast("int"))
+                 .drop("_piece", "_local", "_off"))

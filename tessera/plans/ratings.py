@@ -258,12 +258,13 @@ SELECT user_id, item_id, rating,
 FROM current_ratings"""
 
 
-def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10) -> DataFrame:
-    """Number each user's distinct valid ratings in time order; rows ``start..stop`` are test."""
-    v = _ratings(spark, data_dir).where(valid_rating()).dropDuplicates()
-    w = Window.partitionBy("user_id").orderBy("timesp", "item_id", "rating")
-    seq = F.row_number().over(w)
-    return v.select("user_id", "item_id", "rating", "timesp", seq.alias("seq")).withColumn(
+def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
+                     hot_rows: int = 1_000_000) -> DataFrame:
+    """Number each user's distinct valid ratings in time order; rows ``start..stop`` are test.
+    Users with more than ``hot_rows`` ratings are numbered range by range (see ``split_row_number``)."""
+    v = _ratings(spark, data_dir).where(valid_rating()).dropDuplicates().select("user_id", "item_id", "rating", "timesp")
+    numbered = windows.split_row_number(v, ["user_id"], ["timesp", "item_id", "rating"], "seq", hot_rows)
+    return numbered.select("user_id", "item_id", "rating", "timesp", "seq").withColumn(
         "split", F.when(F.col("seq").between(start, stop), F.lit("test")).otherwise(F.lit("train")))
 
 
