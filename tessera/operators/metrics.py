@@ -42,8 +42,10 @@ def threshold_curve(df: DataFrame, label: str = "label", score: str = "score", n
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast join on a constant key)."""
-    return df.withColumn("_one", F.lit(0)).join(F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one").drop("_one")
+    """Attach the columns of a one-row aggregate to every row, as one scalar subquery (computed once,
+    then inlined into every task as a constant)."""
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_v")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
 
 
 def binary_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
