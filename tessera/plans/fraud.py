@@ -122,7 +122,8 @@ def stream_hourly(spark: SparkSession, data_dir: str, source: str | None = None,
                       F.floor(F.col("time_s") / 3600).cast("bigint").alias("hour")))
     dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", ["txn_id", "hour"], "hour")
     rows = dedup_sink.read_distinct_table(spark, base + "/table")
-    return rows.groupBy("hour", "class").agg(F.count(F.lit(1)).alias("n"),
+    # Partition discovery reads the hour folders back as int; the result keeps the declared bigint.
+    return rows.groupBy(F.col("hour").cast("bigint").alias("hour"), "class").agg(F.count(F.lit(1)).alias("n"),
                                              F.sum(F.coalesce("amount", F.lit(0.0))).alias("amount"))
 
 

@@ -94,3 +94,8 @@ def test_kmeans_assignment_is_nearest_centre(spark, sf001):
         assert d[r["cluster"]] <= min(d.values()) + 1e-9
     sil = rows[0]["silhouette"]
     assert -1 <= sil <= 1
+
+
+def test_stream_hourly_types(spark, sf001):
+    assert [f.dataType.simpleString() for f in Q.stream_hourly(spark, sf001).schema.fields] == [
+        "bigint", "int", "bigint", "double"]
