@@ -95,10 +95,16 @@ def severity_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     # heavy tail of the loss to single claims.
     gbt = GBTRegressor(maxIter=10, maxDepth=10, minInstancesPerNode=50, subsamplingRate=0.8, seed=42)
     bins = sorted({_max_bins(prepared, b) for b in (5, 7, 9)})
-    grid = ParamGridBuilder().addGrid(gbt.maxBins, bins).build()
-    cv = models.cross_validate(Pipeline(stages=[_tree_assembler(), gbt]), grid, RegressionEvaluator(metricName="rmse"),
-                               prepared.where("is_train"))
-    return _export(spark, data_dir, "claims_gbt", cv.bestModel, prepared, single_file=True)
+    pipe = Pipeline(stages=[_tree_assembler(), gbt])
+    if len(bins) == 1:
+        # Every choice was raised to the same category count: there is nothing for CV to choose.
+        train = prepared.where("is_train").cache()
+        best = pipe.fit(train, {gbt.maxBins: bins[0]})
+        train.unpersist()
+    else:
+        grid = ParamGridBuilder().addGrid(gbt.maxBins, bins).build()
+        best = models.cross_validate(pipe, grid, RegressionEvaluator(metricName="rmse"), prepared.where("is_train")).bestModel
+    return _export(spark, data_dir, "claims_gbt", best, prepared, single_file=True)
 
 
 def _importances(spark: SparkSession, model, prepared: DataFrame) -> DataFrame:

@@ -68,30 +68,3 @@ def save_layered_table(spark: SparkSession, df: DataFrame, root: str, db: str, t
     layer, path = layered_path(root, db, table)
     normalize_columns(df).write.mode(mode).format(fmt).save(path)
     return layer, path
-
-
-def scan_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",", header: bool = False):
-    """Delimited text with a declared schema (or all strings with a header)."""
-    reader = spark.read.option("sep", sep).option("header", header)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def scan_text_fields(spark: SparkSession, path: str, pattern: str, fields: dict[str, tuple[int, str]]):
-    """Split each line on the regex ``pattern`` and cast the chosen positions: ``{name: (position, type)}``.
-    Values that do not cast become null."""
-    parts = F.split(F.col("value"), pattern)
-    return spark.read.text(path).select(
-        *[F.get(parts, pos).try_cast(typ).alias(name) for name, (pos, typ) in fields.items()])
-
-
-def scan_libsvm(spark: SparkSession, path: str, num_features: int):
-    """``label index:value ...`` lines as a label and a sparse vector."""
-    return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
-
-
-def scan_documents(spark: SparkSession, path: str):
-    """One row per whole text file: ``file_name`` and ``body``."""
-    return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"),
-                                                         F.col("value").alias("body"))
