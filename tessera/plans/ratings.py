@@ -421,3 +421,24 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str, rank: int = 10, iterati
                                       ((F.col("prediction") - F.col("rating")) ** 2).cast("double").alias("se"))))
     return parts.agg(F.count_if(F.col("is_train")).alias("n_train"), F.count_if(~F.col("is_train")).alias("n_test"),
                      F.sqrt(F.avg("se")).alias("rmse"))
+
+
+def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre (pipe-separated genres of the titles, trimmed, blanks dropped): rated items, current
+    ratings, distinct raters and the mean current rating."""
+    cur = current_ratings(_ratings(spark, data_dir))
+    titles = read_table(spark, data_dir, "titles").select(
+        "item_id", F.explode(F.split(F.coalesce("genres", F.lit("")), "\\|")).alias("genre"))
+    genres = titles.select("item_id", F.trim("genre").alias("genre")).where(F.length("genre") > 0).distinct()
+    joined = cur.join(relational.bounded_broadcast(genres), "item_id")
+    return joined.groupBy("genre").agg(F.count_distinct("item_id").alias("n_items"), F.count(F.lit(1)).alias("n_ratings"),
+                                       F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("mean_rating"))
+
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH {CURRENT_RATINGS_SQL.strip()},
+g AS (SELECT DISTINCT item_id, trim(unnest(string_split(coalesce(genres, ''), '|'))) AS genre FROM titles),
+gg AS (SELECT * FROM g WHERE length(genre) > 0)
+SELECT genre, count(DISTINCT c.item_id) AS n_items, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS mean_rating
+FROM current_ratings c JOIN gg ON gg.item_id = c.item_id GROUP BY genre"""

@@ -22,6 +22,7 @@ SQL_CASES = [
     (R.item_similarity_top, R.ITEM_SIMILARITY_TOP10_SQL),
     (R.title_name_normalization, R.TITLE_NAME_NORMALIZATION_SQL),
     (R.stream_daily_counts, R.RATINGS_STREAM_DAILY_COUNTS_SQL),
+    (R.genre_rating_summary, R.GENRE_RATING_SUMMARY_SQL),
 ]
 
 
