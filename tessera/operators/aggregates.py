@@ -54,23 +54,22 @@ def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, f
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` (pairwise complete rows).
 
-    Each unordered pair is computed once and reported in both orders; a zero-variance side gives null.
+    Each row is stacked into one small row per unordered pair and aggregated by pair, so the plan
+    holds three aggregate functions instead of three per pair; partial aggregation leaves one row per
+    pair and task before the shuffle. Each pair is reported in both orders; a zero-variance side gives null.
     """
-    aggs, pairs = [], []
-    for i, x in enumerate(cols):
-        for j in range(i, len(cols)):
-            y = cols[j]
-            k = len(pairs)
-            pairs.append((x, y))
-            sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-            aggs.append(F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias(f"corr__{k}"))
-    one = df.agg(*aggs)
-    rows = []
-    for k, (x, y) in enumerate(pairs):
-        rows.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(f"corr__{k}").alias("corr")))
-        if x != y:
-            rows.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), F.col(f"corr__{k}").alias("corr")))
-    return one.select(F.inline(F.array(*rows)))
+    pairs = [(x, cols[j]) for i, x in enumerate(cols) for j in range(i, len(cols))]
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), F.col(x).cast("double").alias("a"), F.col(y).cast("double").alias("b"))
+        for k, (x, y) in enumerate(pairs)])))
+    sums = stacked.groupBy("k").agg(F.regr_sxy("b", "a").alias("sxy"), F.regr_sxx("b", "a").alias("sxx"),
+                                    F.regr_syy("b", "a").alias("syy"))
+    corr = sums.select("k", F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
+                                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("corr"))
+    names = df.sparkSession.createDataFrame(
+        [(k, x, y) for k, (x, y) in enumerate(pairs)] + [(k, y, x) for k, (x, y) in enumerate(pairs) if x != y],
+        "k int, x string, y string")
+    return names.join(corr, "k", "left").select("x", "y", "corr")
 
 
 def fixed_width_histogram(df: DataFrame, col: str, keys: list[str], low: float, high: float, bins: int,
