@@ -8,7 +8,6 @@ arrive late or twice, and some engines have no anchor.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -168,14 +167,11 @@ FROM f"""
 def gaussian_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log density of each reading's oil temperature under its engine's normal fit (mean, sample deviation);
     null when the engine has fewer than two readings or no spread."""
+    from tessera.operators.features import likelihood_score
     v = _valid_distinct_readings(_readings(spark, data_dir)).where(F.col("oil_temp").isNotNull())
-    fit = v.groupBy("engine_serial_number").agg(F.avg("oil_temp").alias("m"), F.stddev_samp("oil_temp").alias("s"),
-                                                F.count(F.lit(1)).alias("k"))
-    s = F.col("s")
-    dens = -F.log(s) - F.lit(0.5 * math.log(2 * math.pi)) - (F.col("oil_temp") - F.col("m")) ** 2 / (2 * s * s)
-    return (v.join(fit, "engine_serial_number")
-             .select("engine_serial_number", "received_at", "oil_temp",
-                     F.when((F.col("k") >= 2) & (s > 0), dens).alias("log_density")))
+    scored = likelihood_score(v.select("engine_serial_number", "received_at", "oil_temp"), "engine_serial_number",
+                              "oil_temp", "gaussian_log", "log_density")
+    return scored.select("engine_serial_number", "received_at", "oil_temp", "log_density")
 
 
 READINGS_GAUSSIAN_LIKELIHOOD_SQL = f"""
