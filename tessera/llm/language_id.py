@@ -162,12 +162,16 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, rate: float = 0
 
 
 def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> WordLabeller:
-    """Train on a bounded sample of labelled rows: ``DOCS_PER_LANGUAGE`` of each language, chosen by their texts' hash."""
-    usable = labelled.where(F.col(label_col).isNotNull() & F.length(text_col).between(1, TRAINING_CHARS))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("order", "text"))
-    rows = (usable.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("order"))
-            .withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE).select("text", "label", "order").toPandas())
-    rows = rows.sort_values(["label", "order", "text"])
+    """Train on a bounded sample of labelled rows: ``DOCS_PER_LANGUAGE`` of each language, chosen by their texts' hash.
+
+    The choice moves hashes alone; their number bounds what is broadcast and what reaches the driver. Copies count once.
+    """
+    usable = labelled.where(F.col(label_col).isNotNull() & F.length(text_col).between(1, TRAINING_CHARS)).select(
+        F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("order"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
+    chosen = usable.select("label", "order").distinct().withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE)
+    rows = usable.join(F.broadcast(chosen.drop("place")), ["label", "order"]).dropDuplicates(["label", "order"]).toPandas()
+    rows = rows.sort_values(["label", "order"])
     return train(list(rows["text"]), list(rows["label"]))
 
 
