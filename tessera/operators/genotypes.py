@@ -16,7 +16,7 @@ def allele_counts(calls: DataFrame, panel: DataFrame) -> DataFrame:
     """Distinct calls of panel samples with the number of non-reference alleles (any entry but ``REF``:
     alternate, other alternate and no-call all count one)."""
     samples = panel.select(F.col("sample").alias("sample_id")).distinct()
-    kept = calls.dropDuplicates().join(relational.bounded_broadcast(samples), "sample_id", "left_semi")
+    kept = calls.dropDuplicates().join(samples, "sample_id", "left_semi")
     return kept.select("sample_id", "contig", "start_pos", "end_pos", variant_key().alias("variant"),
                        F.size(F.filter("alleles", lambda a: a != F.lit("REF"))).cast("int").alias("alt_count"))
 

@@ -1,4 +1,4 @@
-"""Row-level relational operators: de-duplication, arg-max per key, null handling, joins with size checks."""
+"""Row-level relational operators: de-duplication, arg-max per key, null handling, interval joins."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-# Largest lookup table (rows) that joins may ship to every task instead of shuffling both sides.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unmarked, so the
-    join shuffles both sides (and adaptive execution may still pick a broadcast at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Keep identical rows once (repeated deliveries)."""
     return df.dropDuplicates()

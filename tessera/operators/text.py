@@ -12,7 +12,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.text import tokens
-from tessera.operators import relational
 
 
 def tokenize(df: DataFrame, id_col: str, text_col: str, out: str = "tokens") -> DataFrame:
@@ -47,7 +46,7 @@ def lemmatize(docs: DataFrame, lemma_table: DataFrame, id_col: str = "doc_id", t
     own lemma) and drop lemmas shorter than ``min_length``; order and repeats are kept. Documents whose
     lemmas are all dropped get an empty array."""
     pos = docs.select(id_col, F.posexplode(tokens_col).alias("_pos", "token"))
-    joined = pos.join(relational.bounded_broadcast(lemma_table.select("token", "lemma")), "token", "left")
+    joined = pos.join(lemma_table.select("token", "lemma"), "token", "left")
     lem = joined.withColumn("lemma", F.coalesce("lemma", "token")).where(F.length("lemma") >= min_length)
     grouped = lem.groupBy(id_col).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "lemma"))), lambda s: s["lemma"]).alias(out))

@@ -31,35 +31,38 @@ def trailing_mean(df: DataFrame, keys: list[str], order: list[str], col: str, n:
     return df.withColumn(out, F.when(F.row_number().over(w) >= n, F.avg(col).over(frame)))
 
 
-def ema_frame_length(n: int, rel_tol: float = 1e-18) -> int:
-    """Rows after which EMA weights ``(1 - 2/(n+1))^k`` fall below ``rel_tol`` of the newest weight."""
-    decay = 1.0 - 2.0 / (n + 1)
-    if decay <= 0:
-        return 1
-    return int(math.ceil(math.log(rel_tol) / math.log(decay))) + 1
+# Rows of a block: the largest power of a decay factor that the sums below need stays far from overflow.
+_EMA_BLOCK = 256
 
 
 def exponential_moving_average(df: DataFrame, keys: list[str], order: list[str], col: str, n: int,
                                out: str | None = None) -> DataFrame:
-    """Weight-normalised EMA: ``sum(d^(t-i) x_i) / sum(d^(t-i))`` over earlier rows, ``d = 1 - 2/(n+1)``.
+    """Weight-normalised EMA over all earlier rows: ``sum(d^(t-i) x_i) / sum(d^(t-i))``, ``d = 1 - 2/(n+1)``.
 
-    Null values keep their position and carry no weight. The frame is bounded to the rows whose
-    weight is still representable next to the newest one, so older rows change nothing in double
-    precision and the cost per row is constant.
+    Null values keep their position and carry no weight. Each series is cut into blocks: sums run inside a
+    block, and the final sums of the blocks before it are decayed and added, so no row is left out.
     """
     out = out or f"{col}_ema{n}"
     decay = 1.0 - 2.0 / (n + 1)
-    k = ema_frame_length(n)
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(k - 1), 0)
-    hist = F.collect_list(F.struct(F.lit(1).alias("one"), F.col(col).cast("double").alias("x"))).over(w)
-    # Walk the frame oldest to newest keeping (weighted sum, weight total): each step decays both.
-    init = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("wt"))
-    acc = F.aggregate(
-        hist, init,
-        lambda a, e: F.struct(
-            (a["s"] * decay + F.coalesce(e["x"], F.lit(0.0))).alias("s"),
-            (a["wt"] * decay + F.when(e["x"].isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))).alias("wt")))
-    return df.withColumn(out, F.when(F.col(col).isNotNull(), F.try_divide(acc["s"], acc["wt"])))
+    if decay <= 0:
+        return df.withColumn(out, F.col(col).cast("double"))
+    series = Window.partitionBy(*keys).orderBy(*order)
+    rows = df.withColumn("_row", F.row_number().over(series) - 1)
+    rows = rows.withColumn("_block", F.floor(F.col("_row") / _EMA_BLOCK)).withColumn("_at", F.col("_row") % _EMA_BLOCK)
+    block = Window.partitionBy(*keys, "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    scale = F.pow(F.lit(decay), -F.col("_at"))
+    weight = F.when(F.col(col).isNotNull(), scale).otherwise(0.0)
+    rows = (rows.withColumn("_sum", F.sum(F.coalesce(F.col(col) * scale, F.lit(0.0))).over(block) / scale)
+                .withColumn("_weight", F.sum(weight).over(block) / scale))
+    last = F.when(F.col("_at") == _EMA_BLOCK - 1, F.struct("_sum", "_weight"))
+    before = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.aggregate(
+        F.collect_list(last).over(before), F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("w")),
+        lambda a, e: F.struct((a["s"] * decay ** _EMA_BLOCK + e["_sum"]).alias("s"), (a["w"] * decay ** _EMA_BLOCK + e["_weight"]).alias("w")))
+    rows = rows.withColumn("_carried", carried)
+    faded = F.pow(F.lit(decay), F.col("_at") + 1)
+    value = F.try_divide(F.col("_sum") + faded * F.col("_carried.s"), F.col("_weight") + faded * F.col("_carried.w"))
+    return rows.withColumn(out, F.when(F.col(col).isNotNull(), value)).drop("_row", "_block", "_at", "_sum", "_weight", "_carried")
 
 
 def lagged_window(df: DataFrame, keys: list[str], order: list[str], col: str, width: int, out: str = "features") -> DataFrame:

@@ -91,19 +91,12 @@ def severity_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (10 rounds, depth 10), bins picked from {5, 7, 9} by 3-fold CV
     (each raised to the largest category count); scored rows go to one CSV file with a header."""
     prepared = prepared_claims(spark, data_dir)
-    # Leaves of at least 50 claims and 80% row subsampling keep depth-10 trees from fitting the
-    # heavy tail of the loss to single claims.
-    gbt = GBTRegressor(maxIter=10, maxDepth=10, minInstancesPerNode=50, subsamplingRate=0.8, seed=42)
+    # Leaves of at least 50 claims keep depth-10 trees from fitting the heavy tail of the loss to single claims.
+    gbt = GBTRegressor(maxIter=10, maxDepth=10, minInstancesPerNode=50, seed=42)
     bins = sorted({_max_bins(prepared, b) for b in (5, 7, 9)})
     pipe = Pipeline(stages=[_tree_assembler(), gbt])
-    if len(bins) == 1:
-        # Every choice was raised to the same category count: there is nothing for CV to choose.
-        train = prepared.where("is_train").cache()
-        best = pipe.fit(train, {gbt.maxBins: bins[0]})
-        train.unpersist()
-    else:
-        grid = ParamGridBuilder().addGrid(gbt.maxBins, bins).build()
-        best = models.cross_validate(pipe, grid, RegressionEvaluator(metricName="rmse"), prepared.where("is_train")).bestModel
+    grid = ParamGridBuilder().addGrid(gbt.maxBins, bins).build()
+    best = models.cross_validate(pipe, grid, RegressionEvaluator(metricName="rmse"), prepared.where("is_train")).bestModel
     return _export(spark, data_dir, "claims_gbt", best, prepared, single_file=True)
 
 
@@ -229,7 +222,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE, R2 and explained variance of the per-``cat1`` mean loss as a prediction."""
     c = _claims(spark, data_dir).dropDuplicates()
     group_mean = c.groupBy("cat1").agg(F.avg("loss").alias("prediction"))
-    scored = c.join(relational.bounded_broadcast(group_mean), c["cat1"].eqNullSafe(group_mean["cat1"])).select(
+    scored = c.join(group_mean, c["cat1"].eqNullSafe(group_mean["cat1"])).select(
         F.col("loss").alias("label"), "prediction")
     return metrics.regression_metrics(scored)
 

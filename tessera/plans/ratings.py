@@ -128,7 +128,7 @@ def item_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per = v.groupBy("item_id").agg(F.max("rating").alias("max_rating"), F.min("rating").alias("min_rating"),
                                    F.count_distinct("user_id").alias("n_raters"))
     titles = read_table(spark, data_dir, "titles").select("item_id", "title")
-    return (per.join(relational.bounded_broadcast(titles), "item_id", "left")
+    return (per.join(titles, "item_id", "left")
                .select("item_id", "title", "max_rating", "min_rating", "n_raters"))
 
 
@@ -317,7 +317,7 @@ def item_similarity_top(spark: SparkSession, data_dir: str, search: str = "the",
     cur = cut_lineage(current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating"))
     titles = read_table(spark, data_dir, "titles").select("item_id", "title")
     seeds = titles.where(F.lower(F.col("title")).contains(search.lower())).select(F.col("item_id").alias("seed_id"))
-    seed_rows = cur.join(relational.bounded_broadcast(seeds), cur["item_id"] == seeds["seed_id"], "left_semi")
+    seed_rows = cur.join(seeds, cur["item_id"] == seeds["seed_id"], "left_semi")
     left = seed_rows.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("x"))
     right = cur.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("y"))
     pairs = left.join(right, "user_id").where(F.col("item_a") != F.col("item_b"))
@@ -430,7 +430,7 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     titles = read_table(spark, data_dir, "titles").select(
         "item_id", F.explode(F.split(F.coalesce("genres", F.lit("")), "\\|")).alias("genre"))
     genres = titles.select("item_id", F.trim("genre").alias("genre")).where(F.length("genre") > 0).distinct()
-    joined = cur.join(relational.bounded_broadcast(genres), "item_id")
+    joined = cur.join(genres, "item_id")
     return joined.groupBy("genre").agg(F.count_distinct("item_id").alias("n_items"), F.count(F.lit(1)).alias("n_ratings"),
                                        F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("mean_rating"))
 

@@ -63,7 +63,7 @@ def anchor_window_extract(spark: SparkSession, data_dir: str, start: str = "2021
     reads = (_readings(spark, data_dir).where(F.col("report_date").between(lo, hi))
              .withColumn("_day", parse_compact_date("report_date"))
              .where(F.col("_day").between(F.lit(s), F.lit(e))))
-    joined = relational.join_interval(reads, relational.bounded_broadcast(anchors), "engine_serial_number", "esn",
+    joined = relational.join_interval(reads, anchors, "engine_serial_number", "esn",
                                       "_day", "service_date", 7, 7)
     out = joined.select(*READING_COLUMNS, F.col("service_date").alias("actual_in_service_date"))
     out_path = out_path or work_path(spark, "anchor_window_extract", source=data_dir)

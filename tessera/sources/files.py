@@ -52,11 +52,11 @@ def scan_genotypes(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path)
     header = lines.where(F.col("value").startswith("#CHROM")).select(
-        F.slice(F.split("value", "\t"), 10, 1_000_000).alias("samples"))
+        F.filter(F.split("value", "\t"), lambda _, i: i >= 9).alias("samples"))
     records = lines.where(~F.col("value").startswith("#")).select(F.split("value", "\t").alias("f"))
     from tessera.operators.metrics import attach_one_row
     rec = attach_one_row(records, header)
-    gts = F.transform(F.slice("f", 10, 1_000_000), lambda g: F.split(F.split(g, ":").getItem(0), "[/|]"))
+    gts = F.transform(F.filter("f", lambda _, i: i >= 9), lambda g: F.split(F.split(g, ":").getItem(0), "[/|]"))
     exploded = rec.select(F.col("f").getItem(0).alias("contig"), F.col("f").getItem(1).cast("bigint").alias("start_pos"),
                           F.col("f").getItem(3).alias("ref_allele"), F.col("f").getItem(4).alias("alt_allele"),
                           F.posexplode(gts).alias("k", "gt"), "samples")

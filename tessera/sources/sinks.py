@@ -6,6 +6,8 @@ only the final write is funnelled into one task (``repartition(1)`` keeps the up
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.text import normalize_name_text
@@ -62,9 +64,9 @@ def save_layered_table(spark: SparkSession, df: DataFrame, root: str, db: str, t
                        mode: str = "overwrite", fmt: str = "parquet") -> tuple[str, str]:
     """Save ``df`` with normalised column names as an external table at its layered path.
 
-    The table is registered in the session catalog as ``<table>`` under the default database when
-    possible; the files are the source of truth. Returns ``(layer, path)``.
+    The table is registered in the session catalog as ``<db>_<table>``. Returns ``(layer, path)``.
     """
     layer, path = layered_path(root, db, table)
-    normalize_columns(df).write.mode(mode).format(fmt).save(path)
+    name = re.sub(r"\W", "_", f"{db}_{table}".lower())
+    normalize_columns(df).write.mode(mode).format(fmt).option("path", path).saveAsTable(name)
     return layer, path
