@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DateType
 
 
 def _c(col) -> Column:
@@ -30,6 +31,17 @@ def parse_day_prefix(col) -> Column:
     return parse_date(F.substring(_c(col), 1, 10), "yyyy-MM-dd")
 
 
+def parse_day(col) -> Column:
+    """A ``yyyy-MM-dd`` date that a time may follow; any other text gives null."""
+    return F.when(_c(col).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}($|[ T])"), parse_day_prefix(col))
+
+
+def dates_as_text(df: DataFrame) -> DataFrame:
+    """Every date column of ``df`` as ``yyyy-MM-dd HH:mm:ss`` text. No time zone plays a part."""
+    dates = [f.name for f in df.schema.fields if isinstance(f.dataType, DateType)]
+    return df.withColumns({c: F.concat(F.col(c).cast("string"), F.lit(" 00:00:00")) for c in dates})
+
+
 def epoch_to_timestamp(col) -> Column:
     """Epoch seconds to a timestamp (an instant)."""
     return F.timestamp_seconds(_c(col))

@@ -171,8 +171,17 @@ def load_autoencoder(spark: SparkSession, path: str) -> Autoencoder:
     return m
 
 
+def column_scales(df: DataFrame, cols: list[str]) -> tuple[list[float], list[float]]:
+    """Mean and sample deviation of each column; a column that never varies has deviation 1."""
+    row = df.agg(*[F.avg(c) for c in cols], *[F.stddev_samp(c) for c in cols]).first()
+    return [m or 0.0 for m in row[:len(cols)]], [s or 1.0 for s in row[len(cols):]]
+
+
+def scaled_array(df: DataFrame, cols: list[str], means: list[float], deviations: list[float], out: str = "x") -> DataFrame:
+    """Columns less their means over their deviations, packed into one ``array<double>``."""
+    return df.withColumn(out, F.array(*[((F.col(c) - m) / s).cast("double") for c, m, s in zip(cols, means, deviations, strict=True)]))
+
+
 def standardized_array(df: DataFrame, cols: list[str], out: str = "x") -> DataFrame:
     """Columns scaled to zero mean and unit sample deviation, packed into one ``array<double>``."""
-    stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_samp(c).alias(f"s_{c}") for c in cols]).first()
-    scaled = [((F.col(c) - F.lit(stats[f"m_{c}"])) / F.lit(stats[f"s_{c}"] or 1.0)).cast("double") for c in cols]
-    return df.withColumn(out, F.array(*scaled))
+    return scaled_array(df, cols, *column_scales(df, cols), out)

@@ -11,7 +11,9 @@ all done by ``model.transform`` in the executors; the background is a small, bou
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
 
 
@@ -56,6 +58,30 @@ def shapley_values(model, rows: DataFrame, background: DataFrame, id_col: str, f
                       "phi", "base_value", "prediction")
 
 
+def linear_shapley_values(rows: DataFrame, id_col: str, slots: list[str], coefficients: np.ndarray, means: np.ndarray,
+                          intercept: float, features_col: str = "features") -> DataFrame:
+    """Exact Shapley values of a linear model: rows ``(id, feature, phi, base_value, prediction)``.
+
+    ``slots`` names the feature behind each place of the vector; places of one feature are added up. ``means`` are the
+    vector's means over the background, whose mean prediction is the base value.
+    """
+    names = sorted(set(slots), key=slots.index)
+    groups = np.zeros((len(slots), len(names)))
+    groups[np.arange(len(slots)), [names.index(s) for s in slots]] = coefficients
+    shift, base = means @ groups, float(intercept + means @ coefficients)
+
+    def explain(batches):
+        for pdf in batches:
+            phi = np.stack(pdf["x"].to_numpy()) @ groups - shift if len(pdf) else np.zeros((0, len(names)))
+            yield pd.DataFrame({"id": np.repeat(pdf["id"].to_numpy(), len(names)), "feature": names * len(pdf), "phi": phi.reshape(-1),
+                                "base_value": base, "prediction": np.repeat(phi.sum(axis=1) + base, len(names))})
+
+    kind = rows.schema[id_col].dataType.simpleString()
+    found = rows.select(F.col(id_col).alias("id"), vector_to_array(features_col).alias("x")).mapInPandas(
+        explain, f"id {kind}, feature string, phi double, base_value double, prediction double")
+    return found.withColumnRenamed("id", id_col)
+
+
 def mean_abs_by_feature(values: DataFrame) -> DataFrame:
     """Mean absolute Shapley value per feature (global importance)."""
     return values.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))

@@ -24,14 +24,14 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
                       (F.col("_vp") + (F.col("_mp") - F.col("_ml")) ** 2).alias("explained_variance"))
 
 
-def threshold_curve(df: DataFrame, label: str = "label", score: str = "score", n_buckets: int = 64) -> DataFrame:
+def threshold_curve(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """TP, FP, TN, FN, precision, recall and specificity at each distinct score taken as threshold
     (predicted positive when ``score >= threshold``). Also returns the counts at each score (``pos``, ``neg``)."""
     per = df.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     totals = df.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) != 1).alias("N"))
     run = prefix_sums(per, ["threshold"], {"tp": F.col("pos").cast("bigint"), "fp": F.col("neg").cast("bigint")},
-                      n_buckets=n_buckets, descending=True)
+                      descending=True)
     run = attach_one_row(run, totals)
     return run.select(
         "threshold", "tp", "fp", (F.col("N") - F.col("fp")).alias("tn"), (F.col("P") - F.col("tp")).alias("fn"),
@@ -105,6 +105,19 @@ def multiclass_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     return one.select("accuracy", (F.lit(1.0) - F.col("accuracy")).alias("error"), "precision", "recall", "f1")
 
 
+def class_probability_metrics(df: DataFrame, label: str = "label", probabilities: str = "probabilities") -> DataFrame:
+    """Quality of class probabilities, in one row: ``n``, accuracy of the likeliest class (ties to the lowest), log loss,
+    and mean squared error of the true class's probability and its root.
+
+    ``label`` counts classes from 0. A true class of probability 0 counts as 1e-15, which keeps the log loss finite.
+    """
+    p = F.get(probabilities, F.col(label).cast("int"))
+    likeliest = F.array_position(probabilities, F.array_max(probabilities)) - 1
+    one = df.agg(F.count(label).alias("n"), F.avg((likeliest == F.col(label)).cast("double")).alias("accuracy"),
+                 F.avg(-F.log(F.greatest(p, F.lit(1e-15)))).alias("log_loss"), F.avg((1 - p) ** 2).alias("mse"))
+    return one.withColumn("rmse", F.sqrt("mse"))
+
+
 def roc_auc_value(df: DataFrame, label: str = "label", score: str = "score") -> float:
     """ROC area as a number (for reports and checks)."""
     return binary_auc(df, label, score).first()["roc_auc"]

@@ -12,6 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.text import tokens
+from tessera.operators.windows import index_rows
 
 
 def tokenize(df: DataFrame, id_col: str, text_col: str, out: str = "tokens") -> DataFrame:
@@ -24,10 +25,8 @@ def term_counts(docs: DataFrame, id_col: str = "doc_id", tokens_col: str = "toke
     exploded = docs.select(id_col, F.explode(tokens_col).alias("term"))
     per = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"),
                                        F.count_distinct(id_col).alias("doc_count"))
-    from tessera.operators.windows import prefix_sums
-    ordered = prefix_sums(per.withColumn("_neg", -F.col("term_count")), ["_neg", "term"],
-                          {"term_index": F.lit(1).cast("bigint")})
-    return ordered.select("term", (F.col("term_index") - 1).cast("int").alias("term_index"), "term_count", "doc_count")
+    ordered = index_rows(per.withColumn("_neg", -F.col("term_count")), ["_neg", "term"], "term_index")
+    return ordered.select("term", F.col("term_index").cast("int"), "term_count", "doc_count")
 
 
 def corpus_summary(docs: DataFrame, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
@@ -79,7 +78,7 @@ def top_terms(model, vocabulary: DataFrame, terms: int = 10) -> DataFrame:
     rows = rows.select("topic", (F.col("pos") + 1).cast("int").alias("rank"), F.col("tw.termIndices").alias("term_index"),
                        F.col("tw.termWeights").alias("weight"))
     total = F.sum("weight").over(Window.partitionBy("topic"))
-    return (rows.join(F.broadcast(vocabulary.select("term_index", "term")), "term_index")
+    return (vocabulary.select("term_index", "term").join(F.broadcast(rows), "term_index")
                 .select(F.col("topic").cast("int"), "rank", "term", "weight", total.alias("topic_weight")))
 
 

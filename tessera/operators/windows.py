@@ -1,17 +1,15 @@
 """Window and time-series operators: sliding averages, moving averages, EMA, lags, folds, row indexes.
 
 Per-key windows partition by the key, so each series is ordered inside one task; a global order
-(row indexes, running totals over a whole table) goes through ``prefix_sums``, which splits the
-order into ranges so no task ever holds the whole table.
+(row indexes, running totals over a whole table) is range-partitioned, so no task ever holds the whole table.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tessera.session import cut_lineage
+
 
 def sliding_daily_average(df: DataFrame, day_ts: str, size: str = "4 days", slide: str = "2 days",
                           count_name: str = "avg_count") -> DataFrame:
@@ -93,69 +91,54 @@ def min_max_scale(df: DataFrame, keys: list[str], col: str, out: str) -> DataFra
     return df.withColumn(out, F.when(hi > lo, (F.col(col) - lo) / (hi - lo)))
 
 
-def _range_buckets(df: DataFrame, order_col: str, n_buckets: int) -> tuple[DataFrame, int]:
-    """Attach ``_bucket``: ranges of ``order_col`` with roughly equal row counts (from approximate quantiles)."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.approxQuantile(order_col, probs, 0.001) if probs else []
-    cuts = sorted({c for c in cuts if c is not None and not math.isnan(c)})
-    splits = [-math.inf] + cuts + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket_d", handleInvalid="keep")
-    out = bucketizer.transform(df)
-    return out.withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d"), len(splits) - 1
+# Bits of ``monotonically_increasing_id`` that count the rows of a partition; those above name the partition.
+_PLACE_BITS = 33
+
+
+def _in_order(df: DataFrame, order: list[str], descending: bool = False) -> DataFrame:
+    """Sort the whole table by ``order``: ``_range`` numbers the sorted partitions, ``_at`` the rows in each from 0.
+
+    The result is written once, so that a retried task cannot number rows anew.
+    """
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    return cut_lineage(placed).withColumns({
+        "_range": F.shiftright("_place", _PLACE_BITS), "_at": F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)}).drop("_place")
+
+
+def _before(ranges: DataFrame, names: list[str]) -> DataFrame:
+    """Per range, the sum of each column over all earlier ranges. There is one row per partition, so it is small."""
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(ranges.select("_range", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_off_{n}") for n in names]))
 
 
-def prefix_sums(df: DataFrame, order: list[str], values: dict[str, Column], n_buckets: int = 64,
-                descending: bool = False) -> DataFrame:
+def prefix_sums(df: DataFrame, order: list[str], values: dict[str, Column], descending: bool = False) -> DataFrame:
     """Running totals of ``values`` over the whole table in ``order`` (inclusive of the current row).
 
-    The first order column (numeric) is cut into ranges of similar size. Each range is ordered in
-    its own task; the per-range totals (one row per range) are accumulated and joined back as an
-    offset. Ties in the order must be broken by the later order columns.
+    Rows should be unique in ``order``. Each sorted partition is summed in its own task, and the totals of the
+    partitions before it are added.
     """
-    first = order[0]
-    keyed = df.withColumn("_okey", F.col(first).cast("double") * (F.lit(-1.0) if descending else F.lit(1.0)))
-    keyed, nb = _range_buckets(keyed, "_okey", n_buckets)
-    for name, expr in values.items():
-        keyed = keyed.withColumn(f"_v_{name}", expr)
-    totals = keyed.groupBy("_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
-    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_off_{n}") for n in values])
-    sort_cols = [F.col("_okey").asc()] + [F.col(c).desc() if descending else F.col(c).asc() for c in order[1:]]
-    wr = Window.partitionBy("_bucket").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = keyed.join(F.broadcast(offsets), "_bucket")
-    for n in values:
-        ranked = ranked.withColumn(n, F.col(f"_off_{n}") + F.sum(f"_v_{n}").over(wr))
-    drop = ["_okey", "_bucket"] + [f"_v_{n}" for n in values] + [f"_off_{n}" for n in values]
-    return ranked.drop(*drop)
-
-
-def index_rows(df: DataFrame, order: list[str], out: str = "idx", n_buckets: int = 64) -> DataFrame:
-    """Consecutive row numbers from 0 in ``order`` without gaps, computed range by range."""
-    return prefix_sums(df, order, {out: F.lit(1).cast("bigint")}, n_buckets).withColumn(out, F.col(out) - 1)
-
-
-def split_row_number(df: DataFrame, keys: list[str], order: list[str], out: str = "seq",
-                     hot_rows: int = 1_000_000, pieces: int = 64) -> DataFrame:
+    rows = _in_order(df.withColumns({f"_v_{n}": v for n, v in values.items()}), order, descending)
+    totals = rows.groupBy("_range").agg(*[F.sum(f"_v_{n}").alias(n) for n in values])
+    running = Window.partitionBy("_range").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    summed = rows.join(_before(totals, list(values)), "_range").withColumns(
+        {n: F.col(f"_off_{n}") + F.sum(f"_v_{n}").over(running) for n in values})
+    return summed.drop("_range", "_at", *[f"_v_{n}" for n in values], *[f"_off_{n}" for n in values])
+
+
+def index_rows(df: DataFrame, order: list[str], out: str = "idx") -> DataFrame:
+    """Consecutive row numbers from 0 in ``order`` without gaps. Rows equal in ``order`` follow each other in any order."""
+    rows = _in_order(df, order)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("n"))
+    return rows.join(_before(sizes, ["n"]), "_range").withColumn(out, F.col("_off_n") + F.col("_at")).drop("_range", "_at", "_off_n")
+
+
+def split_row_number(df: DataFrame, keys: list[str], order: list[str], out: str = "seq") -> DataFrame:
     """``row_number()`` per key in ``order`` (from 1), without putting a hot key into one task.
 
-    Keys with more than ``hot_rows`` rows are cut into up to ``pieces`` ranges of the first order column
-    (cut points from approximate quantiles of those keys only). Each (key, range) is numbered in its own
-    task and the ranges' row counts are accumulated per key into offsets. Rows that tie on the first
-    order column always fall in the same range, so the numbering equals a plain ``row_number``.
+    Rows are numbered over the whole table by key and ``order``; a key's first number is then taken off.
     """
-    first = order[0]
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    probs = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
-    hot = (df.join(sizes.where(F.col("_rows") > hot_rows), keys, "left_semi")
-             .groupBy(*keys).agg(F.percentile_approx(F.col(first).cast("double"), probs, 10000).alias("_cuts")))
-    with_cuts = df.join(hot, keys, "left")
-    piece = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(first).cast("double"))), F.lit(0))
-    keyed = with_cuts.withColumn("_piece", piece).drop("_cuts")
-    local = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    keyed = keyed.withColumn("_local", F.row_number().over(local))
-    counts = keyed.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    return (keyed.join(offsets, keys + ["_piece"])
-                 .withColumn(out, (F.col("_off") + F.col("_local")).cast("int"))
-                 .drop("_piece", "_local", "_off"))
+    numbered = index_rows(df, keys + order, "_row")
+    first = numbered.groupBy(*keys).agg(F.min("_row").alias("_first"))
+    return (numbered.join(first, keys).withColumn(out, (F.col("_row") - F.col("_first") + 1).cast("int"))
+                    .drop("_row", "_first"))

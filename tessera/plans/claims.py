@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -121,23 +122,22 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _importances(spark, model, prepared)
 
 
-# Features explained by the Shapley job: the continuous columns and the first eight codes.
-SHAPLEY_FEATURES = CLAIM_NUMERICS + [f"cat{i}" for i in range(1, 9)]
+def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley value of every feature for every complete claim under a linear loss model, the base value (mean
+    prediction over the training claims), and each feature's mean absolute value.
 
-
-def shapley_values(spark: SparkSession, data_dir: str, background_rows: int = 16) -> DataFrame:
-    """Shapley value per claim and feature for a loss forest over ``SHAPLEY_FEATURES``, with the base value
-    (mean prediction over a hash-chosen background of training claims) and each feature's mean |value|."""
+    For a linear model the value is exactly ``coefficient * (x - training mean)``; a category sums those of its levels.
+    """
     prepared = prepared_claims(spark, data_dir)
-    cols = [c if c in CLAIM_NUMERICS else f"{c}__idx" for c in SHAPLEY_FEATURES]
-    x = F.array(*[F.col(c).cast("double") for c in cols]).alias("x")
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(prepared)
-    forest = RandomForestRegressor(numTrees=5, maxDepth=8, maxBins=32, seed=42)
-    model = forest.fit(assembled.where("is_train"))
-    rows = prepared.select("id", x)
-    background = (prepared.where("is_train").withColumn("_h", hash_fraction(99, "id"))
-                  .orderBy("_h", "id").limit(background_rows).select(x))
-    values = explain.shapley_values(model, rows, background, "id", SHAPLEY_FEATURES)
+    encode = OneHotEncoder(inputCols=[f"{c}__idx" for c in MODEL_CATEGORIES], outputCols=[f"{c}__levels" for c in MODEL_CATEGORIES])
+    join = VectorAssembler(inputCols=CLAIM_NUMERICS + encode.getOutputCols(), outputCol="features")
+    encoded = Pipeline(stages=[encode, join]).fit(prepared).transform(prepared).select("id", "is_train", "label", "features").cache()
+    train = encoded.where("is_train")
+    model = LinearRegression(regParam=0.1, elasticNetParam=0.0).fit(train)
+    means = train.select(Summarizer.mean(F.col("features")).alias("m")).first()["m"]
+    slots = [n.split("__levels")[0] for n in models.feature_names(encoded, "features")]
+    values = explain.linear_shapley_values(encoded, "id", slots, model.coefficients.toArray(), means.toArray(), model.intercept)
+    encoded.unpersist()
     mean_abs = explain.mean_abs_by_feature(values)
     return values.join(F.broadcast(mean_abs), "feature").select("id", "feature", "phi", "base_value", "prediction",
                                                                  "mean_abs_phi")
@@ -146,8 +146,8 @@ def shapley_values(spark: SparkSession, data_dir: str, background_rows: int = 16
 # ---------------------------------------------------------------- table work
 
 def loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, minimum and maximum loss of distinct claims."""
-    c = _claims(spark, data_dir).dropDuplicates()
+    """Count, mean, minimum and maximum loss of distinct claims. Rows that share an id are copies."""
+    c = _claims(spark, data_dir).select("id", "loss").dropDuplicates(["id"])
     return c.agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("mean_loss"), F.min("loss").alias("min_loss"),
                  F.max("loss").alias("max_loss"))
 
@@ -208,7 +208,8 @@ CLAIMS_FEATURE_SELECTION_SQL = "\nUNION ALL\n".join(
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of continuous columns and loss (claims once each)."""
-    return aggregates.correlation_matrix(_claims(spark, data_dir).dropDuplicates(), CLAIM_NUMERICS + ["loss"])
+    claims = _claims(spark, data_dir).select("id", *CLAIM_NUMERICS, "loss").dropDuplicates(["id"])
+    return aggregates.correlation_matrix(claims, CLAIM_NUMERICS + ["loss"])
 
 
 _CORR_COLS = CLAIM_NUMERICS + ["loss"]
@@ -220,7 +221,7 @@ CLAIMS_CORRELATION_MATRIX_SQL = "WITH c AS (SELECT DISTINCT * FROM claims)\n" +
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE, R2 and explained variance of the per-``cat1`` mean loss as a prediction."""
-    c = _claims(spark, data_dir).dropDuplicates()
+    c = _claims(spark, data_dir).select("id", "cat1", "loss").dropDuplicates(["id"])
     group_mean = c.groupBy("cat1").agg(F.avg("loss").alias("prediction"))
     scored = c.join(group_mean, c["cat1"].eqNullSafe(group_mean["cat1"])).select(
         F.col("loss").alias("label"), "prediction")

@@ -19,8 +19,9 @@ from tessera.functions.hashing import hash_fraction
 from tessera.operators import aggregates, anomaly, metrics, models, windows
 from tessera.plans.common import hash_fraction_sql
 from tessera.session import work_path
-from tessera.sources.tables import CARD_COMPONENTS, read_table
+from tessera.sources.tables import CARD_COMPONENTS, read_table, stream_table
 from tessera.streaming import dedup_sink
+from tessera.streaming.dedup_sink import read_if_exists
 
 AE_FEATURES = CARD_COMPONENTS + ["amount"]
 
@@ -115,16 +116,13 @@ def stream_hourly(spark: SparkSession, data_dir: str, source: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream transactions, keep each id once across batches and restarts, and total count and amount per
     hour and class."""
-    from tessera.sources.tables import stream_table
-    base = state_path or work_path(spark, "streams", "card_hourly", source=source or data_dir)
+    base = state_path or work_path(spark, "streams", "card_hourly_batches", source=source or data_dir)
     stream = (stream_table(spark, data_dir, "card_txns", max_files_per_trigger, parts_dir=source)
               .select("txn_id", "time_s", "amount", "class",
                       F.floor(F.col("time_s") / 3600).cast("bigint").alias("hour")))
-    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", ["txn_id", "hour"], "hour")
-    rows = dedup_sink.read_distinct_table(spark, base + "/table")
-    # Partition discovery reads the hour folders back as int; the result keeps the declared bigint.
-    return rows.groupBy(F.col("hour").cast("bigint").alias("hour"), "class").agg(F.count(F.lit(1)).alias("n"),
-                                             F.sum(F.coalesce("amount", F.lit(0.0))).alias("amount"))
+    dedup_sink.run_sink(stream, base + "/table", base + "/checkpoint")
+    rows = dedup_sink.read_distinct(stream, base + "/table", ["txn_id"])
+    return rows.groupBy("hour", "class").agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("amount", F.lit(0.0))).alias("amount"))
 
 
 CARD_TXNS_STREAM_HOURLY_SQL = """
@@ -185,6 +183,41 @@ def autoencoder_flags(spark: SparkSession, data_dir: str, steps: int = 150) -> D
     return out
 
 
+#: Seconds of the first day, whose transactions train the model that scores later ones.
+TRAINING_SECONDS = 86_400
+
+
+def _scorer(spark: SparkSession, data_dir: str, base: str, steps: int) -> tuple[anomaly.Autoencoder, list[float], list[float], float]:
+    """Model, feature means, deviations and threshold, as saved. They are fitted once: a restarted stream scores on with them."""
+    if read_if_exists(spark, base + "/scales") is None:
+        first_day = _txns(spark, data_dir).where((F.col("time_s") <= TRAINING_SECONDS) & F.col("amount").isNotNull()).dropDuplicates(["txn_id"])
+        means, deviations = anomaly.column_scales(first_day, AE_FEATURES)
+        rows = anomaly.scaled_array(first_day, AE_FEATURES, means, deviations).select("txn_id", "x")
+        model, _ = anomaly.fit_autoencoder(rows, [len(AE_FEATURES), 10, 2, 10, len(AE_FEATURES)], steps=steps)
+        anomaly.save_autoencoder(spark, model, base + "/model")
+        threshold = anomaly.reconstruction_error(rows, model).agg(F.avg("error")).first()[0]
+        # Written last: it tells that the model is complete.
+        spark.createDataFrame([(means, deviations, threshold)], "means array<double>, deviations array<double>, threshold double") \
+             .write.mode("overwrite").parquet(base + "/scales")
+    saved = spark.read.parquet(base + "/scales").first()
+    return anomaly.load_autoencoder(spark, base + "/model"), saved["means"], saved["deviations"], saved["threshold"]
+
+
+def stream_scoring(spark: SparkSession, data_dir: str, source: str | None = None, state_path: str | None = None,
+                   max_files_per_trigger: int | None = None, steps: int = 150) -> DataFrame:
+    """Stream transactions, score those after the first day with an autoencoder trained on the first day, and flag
+    errors above the mean error of the training rows. A transaction counts once across batches and restarts."""
+    base = state_path or work_path(spark, "streams", "card_scoring", source=source or data_dir)
+    model, means, deviations, threshold = _scorer(spark, data_dir, base, steps)
+    later = (stream_table(spark, data_dir, "card_txns", max_files_per_trigger, parts_dir=source)
+             .where((F.col("time_s") > TRAINING_SECONDS) & F.col("amount").isNotNull()))
+    scaled = anomaly.scaled_array(later, AE_FEATURES, means, deviations).select("txn_id", "class", "x")
+    stream = anomaly.reconstruction_error(scaled, model).drop("x")
+    dedup_sink.run_sink(stream, base + "/table", base + "/checkpoint")
+    rows = dedup_sink.read_distinct(stream, base + "/table", ["txn_id"])
+    return rows.select("txn_id", "class", "error", F.lit(threshold).alias("threshold"), (F.col("error") > threshold).alias("flagged"))
+
+
 def pretrained_classifier(spark: SparkSession, data_dir: str, steps: int = 150) -> DataFrame:
     """Logistic regression on the autoencoder's frozen 2-wide code, trained on a class-balanced hash split."""
     rows = _autoencoder_rows(spark, data_dir)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.hashing import hash_fraction
 from tessera.operators import genotypes, metrics, models
 from tessera.session import work_path
-from tessera.sources.tables import read_table
+from tessera.sources.files import parse_genotypes
+from tessera.sources.tables import file_lines, read_table
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,15 @@ FROM c JOIN complete k USING (contig, start_pos, end_pos) JOIN panel p ON p.samp
 GROUP BY c.sample_id, p.pop"""
 
 
+def ingest_genotype_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Read raw VCF files into the table of genotype calls, write it and return it; malformed lines are quarantined."""
+    out_path = out_path or work_path(spark, "genotype_calls", source=data_dir)
+    calls, rejected = parse_genotypes(file_lines(spark, data_dir, "genotypes"))
+    rejected.write.mode("overwrite").parquet(out_path + "_quarantine")
+    calls.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(calls.schema).parquet(out_path)
+
+
 def population_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest of population from allele counts (hash split 80/20 on the sample, 3-fold CV by
     accuracy over a small grid); test samples with their predicted population. Accuracy, weighted

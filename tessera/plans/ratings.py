@@ -14,7 +14,7 @@ from tessera.functions.dates import epoch_to_utc_day, epoch_to_utc_wallclock, fo
     epoch_date_in_zone
 from tessera.functions.hashing import hash_fraction
 from tessera.functions.text import normalize_name
-from tessera.operators import aggregates, relational, similarity, windows
+from tessera.operators import aggregates, metrics, relational, similarity, windows
 from tessera.plans.common import CURRENT_RATINGS_SQL, current_ratings, hash_fraction_sql, valid_rating
 from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import read_table
@@ -29,7 +29,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ratings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Validate raw ratings, quarantine bad rows with a reason, keep repeated deliveries once and write
-    the clean table partitioned by rating day (overwriting any earlier run). Returns the rows written."""
+    the clean table partitioned by rating day (overwriting any earlier run). Returns the written table."""
     out_path = out_path or work_path(spark, "ratings_clean", source=data_dir)
     raw = _ratings(spark, data_dir)
     reason = (F.when(F.col("rating").isNull(), F.lit("null_rating"))
@@ -44,7 +44,8 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_path: str | None = No
     # splits a busy day over several tasks instead of one.
     (clean.repartitionByRange("rated_day", "user_id").sortWithinPartitions("rated_day")
           .write.mode("overwrite").partitionBy("rated_day").parquet(out_path))
-    return clean.select("user_id", "item_id", "rating", "timesp", "rated_at", "rated_day")
+    clean = clean.select("user_id", "item_id", "rating", "timesp", "rated_at", "rated_day")
+    return spark.read.schema(clean.schema).parquet(out_path).select(clean.columns)
 
 
 RATINGS_INGEST_VALIDATED_SQL = """
@@ -76,15 +77,11 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, source: str | None =
     """Stream ratings, keep each distinct valid rating once across batches and restarts, and count
     distinct ratings and raters per UTC rating day. Late rows land on their own day (no watermark)."""
     from tessera.sources.tables import stream_table
-    base = state_path or work_path(spark, "streams", "ratings_daily_by_month", source=source or data_dir)
+    base = state_path or work_path(spark, "streams", "ratings_daily_batches", source=source or data_dir)
     stream = (stream_table(spark, data_dir, "ratings", max_files_per_trigger, parts_dir=source)
-              .where(valid_rating()).withColumn("rated_day", epoch_to_utc_day("timesp"))
-              .withColumn("rated_month", F.trunc("rated_day", "month")))
-    # The sink is partitioned by month: a batch re-reads only the months it touches, with far fewer
-    # folders than one per day.
-    keys = ["user_id", "item_id", "rating", "timesp", "rated_month"]
-    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "rated_month")
-    rows = dedup_sink.read_distinct_table(spark, base + "/table")
+              .where(valid_rating()).withColumn("rated_day", epoch_to_utc_day("timesp")))
+    dedup_sink.run_sink(stream, base + "/table", base + "/checkpoint")
+    rows = dedup_sink.read_distinct(stream, base + "/table", ["user_id", "item_id", "rating", "timesp"])
     return rows.groupBy("rated_day").agg(F.count(F.lit(1)).alias("n_ratings"),
                                          F.count_distinct("user_id").alias("n_users"))
 
@@ -258,12 +255,40 @@ SELECT user_id, item_id, rating,
 FROM current_ratings"""
 
 
-def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
-                     hot_rows: int = 1_000_000) -> DataFrame:
-    """Number each user's distinct valid ratings in time order; rows ``start..stop`` are test.
-    Users with more than ``hot_rows`` ratings are numbered range by range (see ``split_row_number``)."""
+def distribution_loss(spark: SparkSession, data_dir: str, levels: int = 5) -> DataFrame:
+    """How well an item's training ratings foretell its held-out ones: accuracy, log loss and errors of the smoothed
+    share of each rating value, and the share of the ratings' variance that the squared error leaves out."""
+    split = hash_split(spark, data_dir)
+    seen = split.where("split = 'train'").groupBy("item_id").agg(*[F.count_if(F.col("rating") == k).alias(f"n{k}") for k in range(1, levels + 1)])
+    counts = [F.coalesce(f"n{k}", F.lit(0)) for k in range(1, levels + 1)]
+    total = sum(counts, F.lit(levels))
+    test = split.where("split = 'test'").join(seen, "item_id", "left").select(
+        (F.col("rating") - 1).alias("label"), F.array(*[(n + 1) / total for n in counts]).alias("probabilities"))
+    variance = test.agg(F.var_pop("label").alias("variance"))
+    found = metrics.attach_one_row(metrics.class_probability_metrics(test), variance)
+    return found.select(F.col("n").alias("n_test"), "accuracy", "log_loss", "mse", "rmse", (1 - F.try_divide("mse", "variance")).alias("r2"))
+
+
+RATING_DISTRIBUTION_LOSS_SQL = f"""
+WITH s AS ({RATINGS_HASH_SPLIT_SQL}),
+k AS (SELECT unnest(range(1, 6)) AS k),
+c AS (SELECT item_id, rating AS k, count(*) AS n FROM s WHERE split = 'train' GROUP BY ALL),
+i AS (SELECT DISTINCT item_id FROM s),
+p AS (SELECT i.item_id, k.k, (coalesce(n, 0) + 1) / (sum(coalesce(n, 0)) OVER (PARTITION BY i.item_id) + 5) AS p
+      FROM i CROSS JOIN k LEFT JOIN c ON c.item_id = i.item_id AND c.k = k.k),
+b AS (SELECT item_id, arg_max(k, (p, -k)) AS best FROM p GROUP BY item_id),
+t AS (SELECT s.rating, p.p, best FROM s JOIN p ON p.item_id = s.item_id AND p.k = s.rating JOIN b ON b.item_id = s.item_id
+      WHERE split = 'test')
+SELECT count(*) AS n_test, avg(CASE WHEN best = rating THEN 1.0 ELSE 0 END) AS accuracy, avg(-ln(p)) AS log_loss,
+       avg((1 - p) ** 2) AS mse, sqrt(avg((1 - p) ** 2)) AS rmse,
+       CASE WHEN var_pop(rating) > 0 THEN 1 - avg((1 - p) ** 2) / var_pop(rating) END AS r2
+FROM t"""
+
+
+def holdout_per_user(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10) -> DataFrame:
+    """Number each user's distinct valid ratings in time order; rows ``start..stop`` are test."""
     v = _ratings(spark, data_dir).where(valid_rating()).dropDuplicates().select("user_id", "item_id", "rating", "timesp")
-    numbered = windows.split_row_number(v, ["user_id"], ["timesp", "item_id", "rating"], "seq", hot_rows)
+    numbered = windows.split_row_number(v, ["user_id"], ["timesp", "item_id", "rating"], "seq")
     return numbered.select("user_id", "item_id", "rating", "timesp", "seq").withColumn(
         "split", F.when(F.col("seq").between(start, stop), F.lit("test")).otherwise(F.lit("train")))
 
@@ -308,7 +333,7 @@ WITH {CURRENT_RATINGS_SQL.strip()}, {_PAIR_SCORES_SQL.strip()}
 SELECT item_a, item_b, n, na, nb, pearson, pearson * n / (n + 10.0) AS shrunk, cosine, jaccard FROM scored"""
 
 
-def item_similarity_top(spark: SparkSession, data_dir: str, search: str = "the", k: int = 10) -> DataFrame:
+def item_similarity_top(spark: SparkSession, data_dir: str, search: str = "the", k: int = 10, slice_rows: int = 4096) -> DataFrame:
     """For each seed item whose title contains ``search`` (case-insensitive), its ``k`` most similar items
     by shrunk Pearson over current ratings, with titles and all scores.
 
@@ -318,9 +343,13 @@ def item_similarity_top(spark: SparkSession, data_dir: str, search: str = "the",
     titles = read_table(spark, data_dir, "titles").select("item_id", "title")
     seeds = titles.where(F.lower(F.col("title")).contains(search.lower())).select(F.col("item_id").alias("seed_id"))
     seed_rows = cur.join(seeds, cur["item_id"] == seeds["seed_id"], "left_semi")
-    left = seed_rows.select("user_id", F.col("item_id").alias("item_a"), F.col("rating").alias("x"))
-    right = cur.select("user_id", F.col("item_id").alias("item_b"), F.col("rating").alias("y"))
-    pairs = left.join(right, "user_id").where(F.col("item_a") != F.col("item_b"))
+    # A rater's rows are dealt to slices by item, and each seed rating goes to all of the rater's slices.
+    slices = cur.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("_slices"))
+    left = seed_rows.join(slices, "user_id").select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"), F.col("item_id").alias("item_a"), F.col("rating").alias("x"))
+    right = cur.join(slices, "user_id").select(
+        "user_id", F.pmod(F.xxhash64("item_id"), "_slices").cast("int").alias("_slice"), F.col("item_id").alias("item_b"), F.col("rating").alias("y"))
+    pairs = left.join(right, ["user_id", "_slice"]).where(F.col("item_a") != F.col("item_b"))
     x, y = F.col("x").cast("double"), F.col("y").cast("double")
     sums = pairs.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x * y).alias("sxy"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
@@ -372,7 +401,7 @@ FROM t"""
 # ---------------------------------------------------------------- factorisation
 
 def _dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Map 64-bit ids to consecutive 32-bit indexes (ordered by id), computed range by range."""
+    """Map 64-bit ids to consecutive 32-bit indexes (ordered by id). The map is written once, so every use sees the same."""
     ids = df.select(col).distinct()
     return windows.index_rows(ids, [col], out).select(col, F.col(out).cast("int").alias(out))
 

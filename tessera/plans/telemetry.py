@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tessera.functions.dates import parse_compact_date, parse_day_prefix, week_start
+from tessera.functions.dates import dates_as_text, parse_compact_date, parse_day, parse_day_prefix, week_start
 from tessera.operators import relational, windows
 from tessera.session import shared_dir, work_path
 from tessera.sources import sinks
@@ -86,6 +86,24 @@ FROM r JOIN a ON r.engine_serial_number = a.esn
 WHERE r.d BETWEEN DATE '2021-04-10' AND DATE '2021-04-11' AND r.d BETWEEN a.service_date - 7 AND a.service_date + 7"""
 
 
+def service_dates_export(spark: SparkSession, data_dir: str, prefix: str = "eng_", table: str = "service_dates_export") -> DataFrame:
+    """Engine service and build dates as text under prefixed names, once each, saved as a catalog table."""
+    anchors = read_table(spark, data_dir, "anchors").select(
+        "esn", parse_day("actual_in_service_date").alias("actual_in_service_date"), parse_day("rel_build_date").alias("rel_build_date"))
+    rows = sinks.prefixed_columns(dates_as_text(anchors.distinct()), prefix)
+    path = work_path(spark, "exports", table, source=data_dir)
+    rows.write.mode("overwrite").option("path", path).saveAsTable(table)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+SERVICE_DATES_EXPORT_SQL = """
+WITH d AS (SELECT DISTINCT esn,
+    CASE WHEN regexp_matches(actual_in_service_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}($|[ T])') THEN try_cast(left(actual_in_service_date, 10) AS DATE) END AS s,
+    CASE WHEN regexp_matches(rel_build_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}($|[ T])') THEN try_cast(left(rel_build_date, 10) AS DATE) END AS b
+  FROM anchors)
+SELECT esn AS "eng_ESN", s::VARCHAR || ' 00:00:00' AS "eng_ACTUAL_IN_SERVICE_DATE", b::VARCHAR || ' 00:00:00' AS "eng_REL_BUILD_DATE" FROM d"""
+
+
 def _valid_distinct_readings(readings: DataFrame) -> DataFrame:
     day = parse_compact_date("report_date")
     return readings.withColumn("report_day", day).where(F.col("report_day").isNotNull()).dropDuplicates()
@@ -93,7 +111,7 @@ def _valid_distinct_readings(readings: DataFrame) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quarantine malformed report dates, keep repeated deliveries once and write a table partitioned by
-    report day (overwriting an earlier run). Returns the rows written."""
+    report day (overwriting an earlier run). Returns the written table."""
     out_path = out_path or work_path(spark, "readings_clean", source=data_dir)
     raw = _readings(spark, data_dir)
     (raw.where(parse_compact_date("report_date").isNull()).withColumn("reason", F.lit("malformed_report_date"))
@@ -101,7 +119,7 @@ def ingest_readings(spark: SparkSession, data_dir: str, out_path: str | None = N
     clean = _valid_distinct_readings(raw).drop("report_date")
     (clean.repartitionByRange("report_day", "engine_serial_number").sortWithinPartitions("report_day")
           .write.mode("overwrite").partitionBy("report_day").parquet(out_path))
-    return clean.select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean.select(*CLEAN_COLUMNS).schema).parquet(out_path).select(*CLEAN_COLUMNS)
 
 
 _VALID_READINGS_SQL = """
@@ -117,13 +135,11 @@ def stream_daily_stats(spark: SparkSession, data_dir: str, source: str | None =
     """Stream readings, keep valid distinct rows once across batches and restarts (late rows included),
     and report per engine and day the count, mean oil temperature and latest arrival."""
     from tessera.sources.tables import stream_table
-    base = state_path or work_path(spark, "streams", "readings_daily_by_month", source=source or data_dir)
+    base = state_path or work_path(spark, "streams", "readings_daily_batches", source=source or data_dir)
     stream = (stream_table(spark, data_dir, "readings", max_files_per_trigger, parts_dir=source)
-              .withColumn("report_day", parse_compact_date("report_date")).where(F.col("report_day").isNotNull())
-              .withColumn("report_month", F.trunc("report_day", "month")))
-    keys = [c for c in READING_COLUMNS] + ["report_month"]
-    dedup_sink.run_dedup_stream(stream, base + "/table", base + "/checkpoint", keys, "report_month")
-    rows = dedup_sink.read_distinct_table(spark, base + "/table")
+              .withColumn("report_day", parse_compact_date("report_date")).where(F.col("report_day").isNotNull()))
+    dedup_sink.run_sink(stream, base + "/table", base + "/checkpoint")
+    rows = dedup_sink.read_distinct(stream, base + "/table", READING_COLUMNS)
     return rows.groupBy("engine_serial_number", "report_day").agg(
         F.count(F.lit(1)).alias("n"), F.avg("oil_temp").alias("mean_oil"), F.max("received_at").alias("last_received"))
 

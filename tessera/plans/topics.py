@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.functions.hashing import hash_fraction
 from tessera.functions.text import STOP_WORDS
 from tessera.operators import text
-from tessera.session import work_path
-from tessera.sources.tables import read_table
+from tessera.session import cut_lineage, work_path
+from tessera.sources.tables import file_lines, read_table
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +77,32 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 5, iterations: int
     reloaded.toLocal().transform(vectors).select("doc_id", "topicDistribution").write.mode("overwrite").parquet(
         base + "/doc_topics")
     return text.top_terms(model, vocab, terms)
+
+
+def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemma of each word in the lexicon files; of several the alphabetically first."""
+    parts = F.split("line", "\t")
+    words = file_lines(spark, data_dir, "lexicon").where(F.size(parts) > 1)
+    return words.groupBy(F.get(parts, 0).alias("token")).agg(F.min(F.get(parts, 1)).alias("lemma"))
+
+
+def article_topics(spark: SparkSession, data_dir: str, k: int = 5, iterations: int = 100) -> DataFrame:
+    """Share of each topic in every article, from a topic model of the lemmas of a hash-chosen 80% of the articles.
+
+    Model and vocabulary are saved and read back to score; the topics' top terms are written next to them. Terms that the
+    training articles lack are ignored, and an article of such terms alone has equal shares.
+    """
+    docs = cut_lineage(lemmatize_articles(spark, data_dir, lexicon(spark, data_dir)).withColumnRenamed("lemmas", "tokens"))
+    base = work_path(spark, "models", "article_topics", source=data_dir)
+    train = docs.where(hash_fraction(42, "doc_id") < 0.8)
+    text.term_counts(train).write.mode("overwrite").parquet(base + "/vocabulary")
+    terms = spark.read.parquet(base + "/vocabulary")
+    # The vocabulary is as long as the model that is fitted on it.
+    vocabulary = [r["term"] for r in terms.orderBy("term_index").select("term").collect()]
+    text.fit_lda(text.count_vectors(train, vocabulary), k=k, iterations=iterations).toLocal().write().overwrite().save(base + "/model")
+    model = LocalLDAModel.load(base + "/model")
+    text.top_terms(model, terms).write.mode("overwrite").parquet(base + "/top_terms")
+    known = F.aggregate("shares", F.lit(0.0), lambda a, b: a + b)
+    shares = model.transform(text.count_vectors(docs, vocabulary)).select("doc_id", vector_to_array("topicDistribution").alias("shares"))
+    return shares.withColumn("total", known).select("doc_id", "total", F.posexplode("shares").alias("topic", "share")).select(
+        "doc_id", "topic", F.when(F.col("total") > 0, F.col("share") / F.col("total")).otherwise(1.0 / k).alias("weight"))

@@ -43,28 +43,45 @@ def scan_price_files(spark: SparkSession, path_glob: str, header: bool = True) -
     return raw.select(symbol.alias("symbol"), "trade_date", "open", "high", "low", "close", "volume", "adj_close")
 
 
-def scan_genotypes(spark: SparkSession, path: str) -> DataFrame:
-    """VCF text to one row per (variant, sample) with the genotype field as allele names.
+#: Allele numbers are 32-bit integers.
+MOST_ALLELES = (1 << 31) - 1
+
+
+def parse_genotypes(lines: DataFrame, zero_based: bool = True, listed_alleles: bool = True) -> tuple[DataFrame, DataFrame]:
+    """VCF text of many files, as rows of ``file_name`` and ``line``, to genotype calls and rejected lines.
 
-    Sample names come from the ``#CHROM`` header line (a one-row frame attached to every record); each
-    record's genotype fields are exploded by position. ``0`` is REF, ``1`` ALT, higher indexes OTHER_ALT
-    and ``.`` NO_CALL. ``end_pos`` is ``start + len(REF)`` (exclusive), positions as in the file.
+    There is a call for every sample of a file's ``#CHROM`` line and every alternate allele of a variant. Positions start at 0,
+    or at 1 as in the file unless ``zero_based``; ends are exclusive. ``alleles`` names the sample's alleles: REF, ALT (the row's own), OTHER_ALT or NO_CALL.
+    A rejected line has a ``reason``: ``no_header``, ``field_count``, ``position``, ``format`` or ``allele``
+    (a genotype that names no allele of the line; unless ``listed_alleles``, any higher number is OTHER_ALT).
     """
-    lines = spark.read.text(path)
-    header = lines.where(F.col("value").startswith("#CHROM")).select(
-        F.filter(F.split("value", "\t"), lambda _, i: i >= 9).alias("samples"))
-    records = lines.where(~F.col("value").startswith("#")).select(F.split("value", "\t").alias("f"))
-    from tessera.operators.metrics import attach_one_row
-    rec = attach_one_row(records, header)
-    gts = F.transform(F.filter("f", lambda _, i: i >= 9), lambda g: F.split(F.split(g, ":").getItem(0), "[/|]"))
-    exploded = rec.select(F.col("f").getItem(0).alias("contig"), F.col("f").getItem(1).cast("bigint").alias("start_pos"),
-                          F.col("f").getItem(3).alias("ref_allele"), F.col("f").getItem(4).alias("alt_allele"),
-                          F.posexplode(gts).alias("k", "gt"), "samples")
-    name = F.transform("gt", lambda a: F.when(a == ".", "NO_CALL").when(a == "0", "REF").when(a == "1", "ALT")
-                       .otherwise("OTHER_ALT"))
-    return exploded.select(F.element_at("samples", F.col("k") + 1).alias("sample_id"), "contig", "start_pos",
-                           (F.col("start_pos") + F.length("ref_allele")).alias("end_pos"), "ref_allele", "alt_allele",
-                           name.alias("alleles"))
+    lines = lines.where(~F.col("line").startswith("##"))
+    is_header = F.col("line").startswith("#CHROM")
+    headers = lines.where(is_header).groupBy("file_name").agg(F.split(F.min("line"), "\t").alias("names"))
+    f, from_tenth = F.col("f"), lambda c: F.slice(c, 10, F.greatest(F.size(c) - 9, F.lit(0)))
+    rows = lines.where(~is_header).withColumn("f", F.split("line", "\t")).join(headers, "file_name", "left")
+    rows = rows.withColumns({"alts": F.split(F.get(f, 4), ","), "position": F.when(F.get(f, 1).rlike("^[0-9]+$"), F.get(f, 1).try_cast("bigint")),
+                             "genotypes": F.transform(from_tenth(f), lambda g: F.split(F.get(F.split(g, ":"), 0), "[|/]"))})
+    named = lambda a: (a == ".") | F.coalesce(F.when(a.rlike("^[0-9]+$"), a.try_cast("int")) <= (F.size("alts") if listed_alleles else MOST_ALLELES), F.lit(False))
+    reason = (F.when(F.col("names").isNull(), "no_header").when(F.size("f") != F.size("names"), "field_count")
+               .when(F.coalesce(F.col("position") < 1, F.lit(True)), "position")
+               .when(~F.coalesce(F.get(f, 8).rlike("^GT(:|$)"), F.lit(False)), "format")
+               .when(~F.forall("genotypes", lambda g: F.forall(g, named)), "allele"))
+    rows = rows.withColumn("reason", reason)
+    calls = rows.where("reason is null").select(
+        "position", "genotypes", "names", F.get(f, 0).alias("contig"), F.get(f, 3).alias("ref_allele"), F.posexplode("alts").alias("alt", "alt_allele"))
+    calls = calls.select("*", F.explode(F.arrays_zip(from_tenth(F.col("names")).alias("sample"), F.col("genotypes").alias("genotype"))).alias("call"))
+    allele = lambda a: (F.when(a == ".", "NO_CALL").when(a.cast("int") == 0, "REF").when(a.cast("int") == F.col("alt") + 1, "ALT").otherwise("OTHER_ALT"))
+    start = F.col("position") - int(zero_based)
+    calls = calls.select(F.col("call.sample").alias("sample_id"), "contig", start.alias("start_pos"), (start + F.length("ref_allele")).alias("end_pos"),
+                         "ref_allele", "alt_allele", F.transform("call.genotype", allele).alias("alleles"))
+    return calls, rows.where("reason is not null").select(*lines.columns, "reason")
+
+
+def scan_genotypes(spark: SparkSession, path: str) -> DataFrame:
+    """Genotype calls of a VCF file or a folder of them with positions as in the file; malformed lines are left out."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return parse_genotypes(lines, zero_based=False, listed_alleles=False)[0]
 
 
 def scan_images(spark: SparkSession, path: str) -> DataFrame:

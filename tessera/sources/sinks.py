@@ -60,6 +60,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def prefixed_columns(df: DataFrame, prefix: str) -> DataFrame:
+    """Rename columns to ``prefix`` and the upper-case name without ``(``, ``|`` and ``)``, spaces as ``_``; raises when two collide."""
+    names = [prefix + c.translate(str.maketrans(" ", "_", "(|)")).upper() for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide: {names}")
+    return df.toDF(*names)
+
+
 def save_layered_table(spark: SparkSession, df: DataFrame, root: str, db: str, table: str,
                        mode: str = "overwrite", fmt: str = "parquet") -> tuple[str, str]:
     """Save ``df`` with normalised column names as an external table at its layered path.

@@ -7,7 +7,7 @@ the first operator on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 _ACCOUNT_MEASURES = [f"total_{part}_{kind}" for part in ("day", "evening", "night", "international")
                      for kind in ("mins", "calls", "charge")]
@@ -37,6 +37,9 @@ SCHEMAS: dict[str, str] = {
                   "housing string, loan string, contact string, month string, day_of_week string, "
                   "duration int, campaign int, pdays int, previous int, poutcome string, emp_var_rate double, "
                   "cons_price_idx double, cons_conf_idx double, euribor3m double, nr_employed double, y string",
+    "file_lines": "file_name string, line_no bigint, line string",
+    "photos": "photo_id bigint, entity_id string, height int, width int, pixels binary",
+    "sensor_signals": "sample_id bigint, channel string, signal array<double>, activity int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
@@ -59,6 +62,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def file_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Lines of the raw text files under ``folder``, each once."""
+    lines = read_table(spark, data_dir, "file_lines").where(F.col("file_name").startswith(folder.rstrip("/") + "/"))
+    return lines.dropDuplicates(["file_name", "line_no"])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
                  parts_dir: str | None = None) -> DataFrame:
     """Read table ``name`` as a stream of micro-batches.

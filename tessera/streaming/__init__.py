@@ -1 +1 @@
-"""Incremental jobs: de-duplicating stream sinks and keyed merge tables that stay exact across batches."""
+"""Incremental jobs: append-only stream sinks and keyed merge tables that stay exact across batches."""

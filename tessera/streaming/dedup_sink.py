@@ -1,10 +1,9 @@
-"""A stream sink that keeps each distinct row once, across batches and restarts.
+"""A stream sink whose readers see every row once, across batches and restarts.
 
-Each micro-batch is de-duplicated, then anti-joined against the rows already in the sink table
-for the same partitions (only those partitions are read), and written as the batch's own
-partition ``_batch=<id>``. Writes use dynamic partition overwrite, so a batch that is replayed
-after a failure replaces its earlier partial output instead of adding to it; together with the
-stream checkpoint this gives exactly-once results without keeping all keys in state memory.
+Each micro-batch is written as its own partition ``_batch=<id>``, so it costs its own size whatever the table holds.
+A batch that is replayed after a failure replaces its earlier output. Rows delivered again in later batches are
+dropped when the table is read. Together with the stream checkpoint this gives exactly-once results without keeping
+all keys in state memory.
 """
 
 from __future__ import annotations
@@ -23,26 +22,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_new_distinct(batch: DataFrame, batch_id: int, table_path: str, key_cols: list[str],
-                       partition_col: str) -> None:
-    """Append the rows of ``batch`` whose key is not yet in the table (one micro-batch step)."""
-    spark = batch.sparkSession
-    new = batch.dropDuplicates(key_cols)
-    seen = read_if_exists(spark, table_path)
-    if seen is not None:
-        parts = [r[0] for r in new.select(partition_col).distinct().collect()]
-        prior = seen.where((F.col("_batch") < batch_id) & F.col(partition_col).isin(parts))
-        new = new.join(prior.select(*key_cols).distinct(), key_cols, "left_anti")
-    (new.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col, "_batch").parquet(table_path))
-
-
-def run_dedup_stream(stream: DataFrame, table_path: str, checkpoint: str, key_cols: list[str],
-                     partition_col: str, query_name: str | None = None) -> StreamingQuery:
-    """Process everything available now into the de-duplicated table and wait for it to finish."""
+def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Write one micro-batch, in place of what an earlier attempt at it left."""
+    (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(table_path))
+
+
+def run_sink(stream: DataFrame, table_path: str, checkpoint: str, query_name: str | None = None) -> StreamingQuery:
+    """Write everything available now to the table and wait for it to finish."""
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: write_new_distinct(df, bid, table_path, key_cols, partition_col))
+              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, table_path))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if query_name:
@@ -52,6 +41,6 @@ def run_dedup_stream(stream: DataFrame, table_path: str, checkpoint: str, key_co
     return query
 
 
-def read_distinct_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The de-duplicated rows written so far (without the batch bookkeeping column)."""
-    return spark.read.parquet(table_path).drop("_batch")
+def read_distinct(stream: DataFrame, table_path: str, key_cols: list[str]) -> DataFrame:
+    """The rows of ``stream`` written so far, one for each key."""
+    return stream.sparkSession.read.schema(stream.schema).parquet(table_path).dropDuplicates(key_cols)

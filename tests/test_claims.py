@@ -59,11 +59,24 @@ def test_shapley_values_add_up(spark, sf0001):
     values = K.shapley_values(spark, sf0001).cache()
     per_row = values.groupBy("id").agg(F.sum("phi").alias("s"), F.first("base_value").alias("b"),
                                        F.first("prediction").alias("p"), F.count("*").alias("n"))
-    assert per_row.where(F.col("n") != len(K.SHAPLEY_FEATURES)).count() == 0
+    assert per_row.where(F.col("n") != len(K.CLAIM_NUMERICS + K.MODEL_CATEGORIES)).count() == 0
     # Efficiency: per row the values plus the base value give the prediction.
     assert per_row.where(F.abs(F.col("s") + F.col("b") - F.col("p")) > 1e-6 * F.abs(F.col("p")) + 1e-6).count() == 0
     bases = [r[0] for r in values.select("base_value").distinct().collect()]
     assert max(bases) - min(bases) < 1e-6 * abs(bases[0])
-    # Features the forest never splits on get zero everywhere; mean |value| is consistent per feature.
+    # Mean |value| is consistent per feature.
     mean_abs = values.groupBy("feature").agg(F.avg(F.abs("phi")).alias("m"), F.first("mean_abs_phi").alias("r"))
     assert mean_abs.where(F.abs(F.col("m") - F.col("r")) > 1e-9).count() == 0
+
+
+def test_sampled_shapley_values_are_exact_for_a_linear_model(spark):
+    """Walks from every background row give ``coefficient * (x - mean)``, whatever the order of the features."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+    from tessera.operators import explain
+    rows = spark.createDataFrame([(i, [float(i), float(i * i % 7)], 3.0 * i - 2.0 * (i * i % 7) + 1) for i in range(12)], "id int, x array<double>, label double")
+    model = LinearRegression().fit(rows.withColumn("features", array_to_vector("x")))
+    values = explain.shapley_values(model, rows.select("id", "x"), rows.where("id < 2").select("x"), "id", ["a", "b"]).collect()
+    for r in values:
+        x = r["id"] if r["feature"] == "a" else r["id"] ** 2 % 7
+        assert abs(r["phi"] - (3 if r["feature"] == "a" else -2) * (x - 0.5)) < 1e-6

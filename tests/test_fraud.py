@@ -99,3 +99,17 @@ def test_kmeans_assignment_is_nearest_centre(spark, sf001):
 def test_stream_hourly_types(spark, sf001):
     assert [f.dataType.simpleString() for f in Q.stream_hourly(spark, sf001).schema.fields] == [
         "bigint", "int", "bigint", "double"]
+
+
+def test_stream_scores_survive_a_restart(spark, sf0001, tmp_path):
+    from tessera.plans import fraud
+    rows = spark.read.parquet(f"{sf0001}/card_txns.parquet")
+    parts = str(tmp_path / "parts")
+    rows.where("txn_id % 2 = 0").coalesce(1).write.parquet(parts)
+    fraud.stream_scoring(spark, sf0001, source=parts, state_path=str(tmp_path / "state"), steps=5).count()
+    rows.where("txn_id % 2 = 1 or txn_id % 3 = 0").coalesce(1).write.mode("append").parquet(parts)
+    got = fraud.stream_scoring(spark, sf0001, source=parts, state_path=str(tmp_path / "state"), steps=5)
+    once = fraud.stream_scoring(spark, sf0001, source=f"{sf0001}/card_txns.parq[u]et", state_path=str(tmp_path / "other"), steps=5)
+    assert got.count() == rows.where("time_s > 86400 and amount is not null").select("txn_id").distinct().count()
+    far = got.alias("a").join(once.alias("b"), "txn_id").where("abs(a.error - b.error) > 1e-6 or a.class <> b.class")
+    assert once.count() == got.count() and far.count() == 0

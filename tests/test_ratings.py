@@ -82,11 +82,11 @@ def test_split_row_number_equals_plain_row_number(spark, sf001):
     from tessera.operators import windows
     v = spark.read.parquet(f"{sf001}/ratings.parquet").where("rating between 1 and 5 and timesp is not null").dropDuplicates()
     order = ["timesp", "item_id", "rating"]
-    split = windows.split_row_number(v, ["user_id"], order, "seq", hot_rows=5, pieces=4)
+    split = windows.split_row_number(v, ["user_id"], order, "seq")
     plain = v.withColumn("seq", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     assert split.count() == plain.count()
     assert split.select(plain.columns).exceptAll(plain).count() == 0
 
 
 def test_holdout_with_split_users_matches_sql(spark, sf001):
-    assert_matches(R.holdout_per_user(spark, sf001, hot_rows=3), R.RATINGS_HOLDOUT_PER_USER_SQL, sf001)
+    assert_matches(R.holdout_per_user(spark, sf001), R.RATINGS_HOLDOUT_PER_USER_SQL, sf001)
