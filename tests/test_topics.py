@@ -52,3 +52,15 @@ def test_topic_model(spark, sf001):
         assert [r["rank"] for r in rs] == list(range(1, 11))
         assert all(a["weight"] >= b["weight"] for a, b in zip(rs, rs[1:]))
         assert abs(sum(r["weight"] for r in rs) - rs[0]["topic_weight"]) < 1e-12
+
+
+def test_article_topics_cover_every_article(spark, odd_dir):
+    from tessera.plans import topics
+    rows = topics.article_topics(spark, odd_dir, iterations=3).collect()
+    articles = {r["doc_id"]: r["body"] for r in spark.read.parquet(f"{odd_dir}/articles.parquet").collect()}
+    shares = {i: [r["weight"] for r in sorted(rows, key=lambda r: r["topic"]) if r["doc_id"] == i] for i in articles}
+    assert len(rows) == 5 * len(articles) and all(abs(sum(w) - 1) < 1e-9 and min(w) >= 0 for w in shares.values())
+    first = {}
+    for i, body in articles.items():
+        assert all(abs(a - b) < 0.01 for a, b in zip(shares[i], shares[first.setdefault(body, i)]))
+    assert all(shares[i] == [0.2] * 5 for i, body in articles.items() if not body)
