@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from tessera.operators import relational, windows
@@ -42,3 +44,35 @@ def genotype_matrix(counts: DataFrame, complete: DataFrame, contig_order: list[s
     cells = counts.join(indexed, "variant")
     return cells.groupBy("sample_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("vidx", "alt_count"))), lambda s: s["alt_count"]).alias("counts"))
+
+
+def sample_products(counts: DataFrame, complete: DataFrame) -> np.ndarray:
+    """Products of all pairs of samples (in order of their ids) over the complete variants, each variant less its mean.
+
+    A task adds up the products of its variants, and sums are added by sample, so the driver gets one square matrix of the
+    samples, however many variants there are.
+    """
+    variants = counts.join(complete.select("variant"), "variant").groupBy("variant").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("sample_id", "alt_count"))), lambda s: s["alt_count"]).alias("row"))
+
+    def multiply(batches):
+        total = None
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf["row"].to_numpy()).astype(float)
+                x -= x.mean(axis=1, keepdims=True)
+                total = x.T @ x if total is None else total + x.T @ x
+        if total is not None:
+            yield pd.DataFrame({"sample": range(len(total)), "products": list(total)})
+
+    add = lambda pdf: pd.DataFrame({"sample": pdf["sample"].iloc[:1], "products": [np.sum(np.stack(pdf["products"].to_numpy()), axis=0)]})
+    schema = "sample int, products array<double>"
+    rows = variants.select("row").mapInPandas(multiply, schema).groupBy("sample").applyInPandas(add, schema).collect()
+    return np.array([r["products"] for r in sorted(rows, key=lambda r: r["sample"])])
+
+
+def principal_coordinates(products: np.ndarray, components: int) -> np.ndarray:
+    """Samples on their leading principal components: distances are those of the projected counts."""
+    values, vectors = np.linalg.eigh(products)
+    leading = np.argsort(values)[::-1][:components]
+    return vectors[:, leading] * np.sqrt(np.clip(values[leading], 0, None))

@@ -7,14 +7,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import PCA, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.hashing import hash_fraction
 from tessera.operators import genotypes, metrics, models
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.files import parse_genotypes
 from tessera.sources.tables import file_lines, read_table
 
@@ -103,16 +103,12 @@ def population_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 20, components: int = 50) -> DataFrame:
     """Within-cluster squared distance of k-means for each k in 2..k_max (below the sample count), on the
     leading principal components of the genotype matrix."""
-    m = genotype_matrix(spark, data_dir).withColumn(
-        "features_raw", array_to_vector(F.transform("counts", lambda c: c.cast("double")))).cache()
-    n_samples = m.count()
-    n_variants = len(m.first()["counts"]) if n_samples else 0
-    k_pc = max(1, min(components, n_variants))
-    projected = PCA(k=k_pc, inputCol="features_raw", outputCol="features").fit(m).transform(m).select("features").cache()
+    counts = cut_lineage(_counts(spark, data_dir))
+    products = genotypes.sample_products(counts, genotypes.complete_variants(counts))
+    places = genotypes.principal_coordinates(products, components).tolist() if len(products) else []
+    projected = spark.createDataFrame([(p,) for p in places], "place array<double>").select(array_to_vector("place").alias("features")).cache()
     rows = []
-    for k in range(2, min(k_max, n_samples - 1) + 1):
-        model = KMeans(k=k, seed=42, maxIter=50).fit(projected)
-        rows.append((k, float(model.summary.trainingCost)))
-    m.unpersist()
+    for k in range(2, min(k_max, len(places) - 1) + 1):
+        rows.append((k, float(KMeans(k=k, seed=42, maxIter=50).fit(projected).summary.trainingCost)))
     projected.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")

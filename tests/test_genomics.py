@@ -42,3 +42,15 @@ def test_population_kmeans_elbow(spark, sf001):
     assert [r["k"] for r in out] == list(range(2, min(20, n - 1) + 1))
     for a, b in zip(out, out[1:]):
         assert b["cost"] >= 0 and b["cost"] <= a["cost"] * 1.05 + 1e-9
+
+
+def test_principal_coordinates_match_a_direct_decomposition(spark):
+    import numpy as np
+    from tessera.operators import genotypes
+    x = np.random.default_rng(5).integers(0, 3, (6, 40)).astype(float)
+    counts = spark.createDataFrame([(f"s{i}", f"v{j}", int(x[i, j])) for i in range(6) for j in range(40)], "sample_id string, variant string, alt_count int")
+    products = genotypes.sample_products(counts.repartition(3), counts.select("variant").distinct())
+    found = genotypes.principal_coordinates(products, 3)
+    centred = x - x.mean(axis=0)
+    u, s, _ = np.linalg.svd(centred, full_matrices=False)
+    assert np.allclose(np.abs(found), np.abs(u[:, :3] * s[:3]))
