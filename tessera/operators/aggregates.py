@@ -28,15 +28,23 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Per column: row count, null count and exact count of distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        aggs += [F.count_if(col.isNull()).alias(f"n_null__{i}"), F.count_distinct(col).alias(f"n_distinct__{i}")]
-    one = df.agg(*aggs)
-    for i, _ in enumerate(df.columns):
-        one = one.withColumn(f"n_rows__{i}", F.col("rows"))
-    return _stack(one, df.columns, ["n_rows", "n_null", "n_distinct"])
+    """Per column: row count, null count and exact count of distinct non-null values.
+
+    Rows are stacked into (column, value) pairs. Equal pairs are counted before the shuffle, so what is shuffled follows the
+    number of distinct values, and no task holds all values of a column. Columns hold numbers, texts or flags.
+    """
+    def as_text(field: T.StructField):
+        col = F.col(f"`{field.name}`")
+        fraction = isinstance(field.dataType, (T.FloatType, T.DoubleType))
+        return (col + F.lit(0).cast(field.dataType) if fraction else col).cast("string")  # -0.0 and 0.0 are one value
+
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), as_text(f).alias("value")) for i, f in enumerate(df.schema.fields)])
+    counted = df.select(F.inline(pairs)).groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+    per = counted.groupBy("i").agg(F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+                                   F.count("value").alias("n_distinct"))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "i int, column_name string")
+    return names.join(per, "i", "left").select("column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                                                for c in ("n_rows", "n_null", "n_distinct")])
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float]) -> DataFrame:

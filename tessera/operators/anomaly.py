@@ -1,9 +1,8 @@
 """Unsupervised reconstruction model (tanh autoencoder) trained data-parallel on Spark.
 
 The weights (a few hundred numbers) travel with each task; every partition computes the gradient
-of its rows' reconstruction error with NumPy inside ``mapInPandas`` and returns one row with that
-gradient. The driver sums these per-partition rows (one per partition, never data rows) and takes an
-Adam step. The full-batch gradient is a plain sum over rows, so training does not depend on how the
+of its rows' reconstruction error with NumPy inside ``mapInPandas``. The executors add these gradients
+up, weight by weight, and the driver takes an Adam step with the one sum. The full-batch gradient is a plain sum over rows, so training does not depend on how the
 rows are partitioned. Scoring and hidden-layer activations run the same forward pass per Arrow batch.
 """
 
@@ -99,6 +98,17 @@ def partition_gradients(rows: DataFrame, model: Autoencoder, col: str = "x") ->
     return rows.select(col).mapInPandas(grad, "loss double, grad array<double>, n bigint")
 
 
+def total_gradient(rows: DataFrame, model: Autoencoder, col: str = "x") -> tuple[float, int, np.ndarray]:
+    """Loss, number of rows and gradient of all rows. What reaches the driver does not grow with the partitions."""
+    parts = partition_gradients(rows, model, col)
+    values = F.concat(F.array("loss", F.col("n").cast("double")), "grad")
+    sums = parts.select(F.posexplode(values).alias("place", "value")).groupBy("place").agg(F.sum("value").alias("total"))
+    total = np.zeros(model.flat().size + 2)
+    for row in sums.collect():
+        total[row["place"]] = row["total"]
+    return float(total[0]), int(total[1]), total[2:]
+
+
 def fit_autoencoder(rows: DataFrame, widths: list[int], steps: int = 200, lr: float = 0.01, seed: int = 42,
                     col: str = "x") -> tuple[Autoencoder, list[float]]:
     """Full-batch Adam on the mean reconstruction error; returns the model and the loss per step."""
@@ -110,10 +120,9 @@ def fit_autoencoder(rows: DataFrame, widths: list[int], steps: int = 200, lr: fl
     history = []
     try:
         for t in range(1, steps + 1):
-            parts = partition_gradients(rows, model, col).collect()
-            n = sum(r["n"] for r in parts)
-            g = sum(np.asarray(r["grad"]) for r in parts if r["n"] > 0) / n
-            history.append(sum(r["loss"] for r in parts) / n)
+            loss, n, g = total_gradient(rows, model, col)
+            history.append(loss / n)
+            g = g / n
             m = b1 * m + (1 - b1) * g
             v = b2 * v + (1 - b2) * g * g
             step = lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)

@@ -184,17 +184,13 @@ CLAIMS_ROWS_WITH_NULLS_SQL = ("SELECT id, missing FROM (SELECT id, list_filter([
 
 def feature_selection(spark: SparkSession, data_dir: str, max_levels: int = 50) -> DataFrame:
     """Kind of every claim column and whether it is a model feature (categoricals up to ``max_levels``)."""
-    c = _claims(spark, data_dir)
-    one = c.agg(*[F.count_distinct(x).alias(x) for x in CLAIM_CATEGORIES])
-    rows = []
-    for name in c.columns:
-        kind = "id" if name == "id" else "label" if name == "loss" else "categorical" if name.startswith("cat") else "numeric"
-        levels = F.col(name).cast("bigint") if kind == "categorical" else F.lit(None).cast("bigint")
-        selected = (F.lit(True) if kind == "numeric"
-                    else (F.col(name) <= max_levels) if kind == "categorical" else F.lit(False))
-        rows.append(F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("kind"), levels.alias("n_levels"),
-                             selected.alias("selected")))
-    return one.select(F.inline(F.array(*rows)))
+    claims = _claims(spark, data_dir)
+    levels = aggregates.profile_columns(claims.select(*CLAIM_CATEGORIES)).select("column_name", F.col("n_distinct").alias("n_levels"))
+    kinds = [(c, "categorical" if c in CLAIM_CATEGORIES else "numeric" if c in CLAIM_NUMERICS else "label" if c == "loss" else "id")
+             for c in claims.columns]
+    selected = F.when(F.col("kind") == "categorical", F.col("n_levels") <= max_levels).otherwise(F.col("kind") == "numeric")
+    return (spark.createDataFrame(kinds, "column_name string, kind string").join(levels, "column_name", "left")
+                 .select("column_name", "kind", "n_levels", selected.alias("selected")))
 
 
 CLAIMS_FEATURE_SELECTION_SQL = "\nUNION ALL\n".join(

@@ -58,12 +58,10 @@ def upsert_latest_ratings(spark: SparkSession, data_dir: str, table_path: str |
                           batch: DataFrame | None = None) -> DataFrame:
     """Merge a batch of ratings (default: the whole ratings table) into the current-ratings table and
     return one current row per (user, item) with the number of distinct versions seen."""
-    table_path = table_path or work_path(spark, "ratings_versions", source=data_dir)
+    table_path = table_path or work_path(spark, "rating_batches", source=data_dir)
     batch = _ratings(spark, data_dir) if batch is None else batch
-    merge_table.merge_versions(spark, table_path, batch.where(valid_rating()),
-                               ["user_id", "item_id"], ["rating", "timesp"])
-    return merge_table.current_versions(spark, table_path, ["user_id", "item_id"], ["timesp", "rating"],
-                                        ["rating", "timesp"])
+    versions = merge_table.merge_versions(table_path, batch.where(valid_rating()), ["user_id", "item_id", "rating", "timesp"])
+    return merge_table.current_versions(versions, ["user_id", "item_id"], ["timesp", "rating"], ["rating", "timesp"])
 
 
 RATINGS_UPSERT_LATEST_SQL = """

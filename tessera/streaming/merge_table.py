@@ -1,39 +1,29 @@
-"""A keyed table of distinct versions, merged batch by batch, from which the current row per key is read.
+"""A keyed table of versions that grows batch by batch, from which the current row per key is read.
 
-The table stores every distinct version of a key once, bucketed by a hash of the key. Merging a
-batch rewrites only the buckets the batch touches: old versions of those buckets and the batch's
-versions are unioned, de-duplicated, materialised in the checkpoint folder, and written back with
-dynamic partition overwrite. Because the stored state is a set, re-applying a batch changes nothing
-and batches may arrive in any order.
+Each batch becomes a partition of its own, so merging it costs its own size whatever the table holds. The partition is
+named by a digest of the batch's rows: a batch that is applied again replaces itself. Versions that several batches bring
+are dropped when the table is read, so batches may arrive in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from tessera.functions.hashing import hash_bucket
-from tessera.session import cut_lineage
-from tessera.streaming.dedup_sink import read_if_exists
+from tessera.streaming.dedup_sink import read_distinct, write_batch
 
 
-def merge_versions(spark: SparkSession, table_path: str, batch: DataFrame, key_cols: list[str],
-                   version_cols: list[str], buckets: int = 64) -> None:
-    """Merge the distinct versions in ``batch`` into the table at ``table_path``."""
-    cols = key_cols + version_cols
-    incoming = batch.select(*cols).dropDuplicates().withColumn("_bucket", hash_bucket(buckets, *key_cols))
-    existing = read_if_exists(spark, table_path)
-    if existing is not None:
-        touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-        old = existing.where(F.col("_bucket").isin(touched)).select(*cols, "_bucket")
-        incoming = cut_lineage(old.unionByName(incoming).dropDuplicates())
-    (incoming.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_bucket").parquet(table_path))
+def merge_versions(table_path: str, batch: DataFrame, cols: list[str]) -> DataFrame:
+    """Add the versions in ``batch`` to the table at ``table_path``; returns the distinct versions of all batches so far."""
+    rows = batch.select(*cols)
+    hashes = F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))
+    digest = rows.agg(F.xxhash64(F.count(F.lit(1)), hashes)).first()[0]
+    write_batch(rows, digest, table_path)
+    return read_distinct(rows, table_path, cols)
 
 
-def current_versions(spark: SparkSession, table_path: str, key_cols: list[str], order_cols: list[str],
-                     keep: list[str], count_name: str = "n_versions") -> DataFrame:
+def current_versions(versions: DataFrame, key_cols: list[str], order_cols: list[str], keep: list[str],
+                     count_name: str = "n_versions") -> DataFrame:
     """One row per key: the version with the greatest ``order_cols`` tuple, and the number of versions."""
-    table = spark.read.parquet(table_path)
     best = F.max(F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"_k_{c}") for c in keep]))
-    return (table.groupBy(*key_cols).agg(best.alias("_b"), F.count(F.lit(1)).alias(count_name))
-                 .select(*key_cols, *[F.col(f"_b._k_{c}").alias(c) for c in keep], count_name))
+    return (versions.groupBy(*key_cols).agg(best.alias("_b"), F.count(F.lit(1)).alias(count_name))
+                    .select(*key_cols, *[F.col(f"_b._k_{c}").alias(c) for c in keep], count_name))

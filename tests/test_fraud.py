@@ -57,11 +57,10 @@ def test_autoencoder_gradient_independent_of_partitioning(spark):
     rows = [(i, rng.normal(size=6).tolist()) for i in range(50)]
     df = spark.createDataFrame(rows, "id int, x array<double>")
     m = anomaly.Autoencoder([6, 3, 6], seed=5)
-    totals = []
+    loss, gradient = m.loss_and_grad(np.array([x for _, x in rows]))
     for parts in (1, 3, 7):
-        got = anomaly.partition_gradients(df.repartition(parts), m).collect()
-        totals.append(sum(np.asarray(r["grad"]) for r in got if r["n"] > 0))
-    assert np.allclose(totals[0], totals[1]) and np.allclose(totals[0], totals[2])
+        got = anomaly.total_gradient(df.repartition(parts), m)
+        assert np.isclose(got[0], loss) and got[1] == 50 and np.allclose(got[2], gradient)
 
 
 def test_autoencoder_flags(spark, sf001):
