@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: identify languages, drop near duplicates, remove repeated passages, mask secrets, pack.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of ``documents``.
+columns of their input. Ids may be null or repeated: stages tell rows apart by the number that ``numbered`` gives them.
 """
 
 from __future__ import annotations
@@ -15,31 +15,55 @@ from tessera.llm.words import read_documents
 
 #: A document goes if its most likely language has a smaller share of its letters. Mixed texts stay well above it.
 LEAST_SHARE = 0.4
+#: Column with a row's number.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number in ``ROW`` that follows the order of ``doc_id``; unchanged if it has one.
+
+    Unique ids are numbers already. Otherwise rows are numbered in the order of id and text, null ids first, and written, so
+    that retried tasks see the same numbers.
+    """
+    if ROW in docs.columns:
+        return docs
+    unusable = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id is null or rows > 1")
+    if unusable.isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
+    order = ["doc_id", "_text", "_place"]
+    placed = docs.withColumns({"_text": F.xxhash64("text"), "_place": F.monotonically_increasing_id()})
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = placed.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("_text", "_place")
+    return write_once(rows.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a clear language; the labels in ``docs`` train the model."""
-    found = language_id.identify(docs, language_id.train_on(docs))
+    rows = numbered(docs)
+    found = language_id.identify(rows, language_id.train_on(rows), ROW)
     unclear = (F.col("language") == language_id.UNKNOWN) | (F.col("score") < LEAST_SHARE)
-    return docs.join(found.where(unclear).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(found.where(unclear).select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    others = shingle_join.near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document, by id, of every group of near duplicates."""
+    rows = numbered(docs)
+    others = shingle_join.near_duplicates(rows, ROW).where(F.col("class_id") != F.col(ROW)).select(ROW)
+    return rows.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    kept = passage_dedup.remove_repeats(docs).where("n_removed < n_words or n_words = 0")
-    rows = docs.drop("text", "n_chars").join(kept.select("doc_id", F.col("kept").alias("text")), "doc_id")
+    rows = numbered(docs)
+    kept = passage_dedup.remove_repeats(rows, ROW).where("n_removed < n_words or n_words = 0")
+    rows = rows.drop("text", "n_chars").join(kept.select(ROW, F.col("kept").alias("text")), ROW)
     return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts: live ones and copied examples by different marks."""
-    rows = docs.join(secret_scan.scan(docs), "doc_id", "left")
+    rows = numbered(docs)
+    rows = rows.join(secret_scan.scan(rows, ROW, repository_col=ROW), ROW, "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
     return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
@@ -60,7 +84,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, each to the written result of the one before."""
-    docs = read_documents(spark, sf_dir)
+    docs = numbered(read_documents(spark, sf_dir))
     for _, stage in STAGES[:-1]:
         docs = write_once(stage(spark, docs, sf_dir), "stage")
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 
@@ -18,3 +19,32 @@ def test_stages_keep_columns_and_shrink_the_corpus(spark, folder):
     assert counts[0] >= languages > unique >= passages == masked > 0.5 * counts[0]
     packed = corpus_pipeline.pack_sequences(spark, docs, path)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def _odd_ids(spark):
+    # Made-up texts of random words, and a made-up credential.
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeioklmnrst") for _ in range(rng.randint(3, 8))) for _ in range(3000)]
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    passage, secret = text(70), "token=k3yOfOneOwner"
+    rows = [(None, f"{text(60)} {passage}"), (None, f"{passage} {text(80)}"), (None, f"{text(40)} {secret}"), (7, text(90)), (7, f"{secret} {text(50)}"),
+            *[(8, text(80))] * 3, *[(None, text(75))] * 2, (9, text(60)), (None, None), (10, None)]
+    return spark.createDataFrame([(i, t, "xx", None, t and len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint"), passage
+
+
+@pytest.mark.parametrize("number_first", [False, True])
+def test_null_and_repeated_ids_pass_all_stages(spark, number_first):
+    docs, passage = _odd_ids(spark)
+    docs = corpus_pipeline.numbered(docs) if number_first else docs
+    seen = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.write_once(stage(spark, docs, ""), "test-stage")
+        seen.append(sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect()))
+    languages, unique, passages, masked = seen
+    assert [i for i, _ in languages] == [0] * 5 + [7, 7, 8, 8, 8, 9]
+    assert unique == sorted(set(languages)) and len(unique) == 8
+    assert [i for i, _ in passages] == [i for i, _ in unique]
+    assert sum(passage in t for _, t in unique) == 2 and sum(passage in t for _, t in passages) == 1
+    assert sorted(t.replace("token=k3yOfOneOwner", "[secret]") for _, t in passages) == sorted(t for _, t in masked)
+    assert sum("[secret]" in t for _, t in masked) == 2
+    assert corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").count() == 8
