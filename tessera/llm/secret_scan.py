@@ -2,8 +2,8 @@
 
 Patterns find candidates. Candidates are hashed and counted over the corpus by distinct repository and owner: a value
 that many owners have is a copied example, one that a single owner has looks live. The counts also decide on random-looking
-strings that no pattern names: they are secrets only where they stay with their owner. Everything here is DataFrame
-operations.
+strings that no pattern names: they are secrets only where they stay with their owner. Paths and names made of words do not
+look random. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -24,6 +24,10 @@ BASE_KINDS = 3
 ASSIGN_LEAST = 6
 #: A value with more owners than this is an example that people copy.
 OWNERS_MOST = 2
+#: A part of a path or name, and the words and numbers in it. Random letters and digits change their kind every two or three
+#: characters, words much later: a part looks random with so many pieces of so few characters on average.
+PART, PIECE = r"[A-Za-z0-9]+", r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
+PIECES_LEAST, PIECE_CHARS_MOST = 5, 3
 #: Any text with a candidate matches this.
 HINT = r"[:=]|[A-Za-z0-9+/_=-]{20}"
 
@@ -47,6 +51,16 @@ def pattern_spans(text: Column, pattern: str, group: int) -> Column:
     return F.aggregate(F.filter(found, lambda x: x["whole"].isNotNull()), empty, add, lambda state: state["spans"])
 
 
+def looks_random(value: Column) -> Column:
+    """Whether some part between separators changes between lower case, upper case and digits as often as random characters do."""
+    def varied(part: Column) -> Column:
+        pieces = F.regexp_count(part, F.lit(PIECE))
+        return (pieces >= PIECES_LEAST) & (pieces * PIECE_CHARS_MOST >= F.length(part))
+
+    mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+    return mixed & F.exists(F.regexp_extract_all(value, F.lit(PART), F.lit(0)), varied)
+
+
 def candidates(docs: DataFrame, id_col: str, text_col: str, repository: Column, owner: Column) -> DataFrame:
     """One row per candidate: ``id``, ``repository``, ``owner``, ``kind`` (its number), ``start``, ``end`` and ``hash``."""
     text = F.col("text")
@@ -61,8 +75,7 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, repository: Column,
             .select("id", "repository", "owner", F.explode(F.concat(*(F.coalesce(spans_of(k), F.array()) for k in range(len(PATTERNS))))).alias("s"))
             .select("id", "repository", "owner", "s.kind", "s.at.start", "s.at.end", "s.at.value"))
     value = F.col("value")
-    mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
-    keep = F.when(F.col("kind") == 0, F.length(value) >= ASSIGN_LEAST).when(F.col("kind") == BASE_KINDS, mixed).otherwise(True)
+    keep = F.when(F.col("kind") == 0, F.length(value) >= ASSIGN_LEAST).when(F.col("kind") == BASE_KINDS, looks_random(value)).otherwise(True)
     return rows.where(keep).select("id", "repository", "owner", "kind", "start", "end", F.sha2(value.cast("binary"), 256).alias("hash")).distinct()
 
 
