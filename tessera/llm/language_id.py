@@ -27,19 +27,20 @@ LEXICON_LEAST = 3
 REMEMBERED = 400_000
 #: Words of a batch of sequences, and words of a training piece.
 BATCH_WORDS, PIECE_WORDS = 1 << 17, 30
-_LETTERS = re.compile(r"[^\W\d_]+").findall
+#: Longer runs of letters, as in scripts without spaces, are cut into words of this length.
+WORD_LETTERS = 40
+_LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}").findall
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-case runs of letters."""
+    """Lower-case runs of letters, long ones in pieces of ``WORD_LETTERS``."""
     return [w for w in _LETTERS((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def features(word: str, lexicon: frozenset[str]) -> list[int]:
     """Weight-table cells of a word: affixes of up to three characters, bigrams, trigrams, and itself if in the lexicon."""
-    short = word[:40]
-    names = [f"<{short[:n]}" for n in (1, 2, 3)] + [f"{word[-n:]}>" for n in (1, 2, 3)]
-    names += [short[i:i + n] for n in (2, 3) for i in range(len(short) - n + 1)]
+    names = [f"<{word[:n]}" for n in (1, 2, 3)] + [f"{word[-n:]}>" for n in (1, 2, 3)]
+    names += [word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1)]
     names += [f"={word}"] * (word in lexicon)
     return [zlib.crc32(n.encode()) % BUCKETS for n in names]
 

@@ -43,3 +43,11 @@ def test_switches_and_texts_without_letters(spark):
     assert rows[3]["n_switches"] == 1 and rows[0]["score"] == 0
     assert li.identify(docs.limit(0), li.train([], [])).count() == 0
     assert li.identify(docs, li.train([], [])).where("language = 'und'").count() == 5
+
+
+def test_long_runs_of_letters_are_read_to_their_end(spark):
+    # Made-up text without spaces: a short start in one language, the rest in another.
+    a, b = "kalavalatulimeri", "schtrompfalzkrumpfzwirn"
+    model = li.train([" ".join([a] * 9)] * 9 + [" ".join([b] * 9)] * 9, ["aa"] * 9 + ["bb"] * 9)
+    row = li.identify(spark.createDataFrame([(1, a * 3 + b * 20)], "doc_id bigint, text string"), model).first()
+    assert row["language"] == "bb" and row["n_switches"] == 1
