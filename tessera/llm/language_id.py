@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.words import read_documents
 
 UNKNOWN = "und"
-#: Training takes at most this many labelled documents of each language, none longer than this many characters.
-DOCS_PER_LANGUAGE, TRAINING_CHARS = 400, 6000
+#: Training takes at most this many labelled documents of each language, and of each at most so many extracts of so many characters.
+DOCS_PER_LANGUAGE, EXTRACTS, EXTRACT_CHARS = 400, 6, 1000
 BUCKETS = 1 << 17
 #: A word enters the lexicon once training has it so often.
 LEXICON_LEAST = 3
@@ -162,16 +162,26 @@ def train(texts: list[str], labels: list[str], rounds: int = 40, rate: float = 0
     return WordLabeller(languages, weights, lexicon, transitions)
 
 
+def extracts(text: Column, seed: Column) -> Column:
+    """A text of bounded length: short ones whole, of longer ones the extracts whose places have the least hashes."""
+    places = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / EXTRACT_CHARS).cast("int"))
+    ranked = F.array_sort(F.transform(places, lambda i: F.struct(F.xxhash64(seed, i).alias("hash"), i.alias("place"))))
+    chosen = F.transform(F.slice(ranked, 1, EXTRACTS), lambda x: F.substring(text, x["place"] * EXTRACT_CHARS + 1, F.lit(EXTRACT_CHARS)))
+    return F.when(F.length(text) <= EXTRACTS * EXTRACT_CHARS, text).otherwise(F.array_join(chosen, " "))
+
+
 def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> WordLabeller:
-    """Train on a bounded sample of labelled rows: ``DOCS_PER_LANGUAGE`` of each language, chosen by their texts' hash.
+    """Train on a bounded sample of labelled rows: ``DOCS_PER_LANGUAGE`` of each language, chosen by their texts' hash,
+    and extracts of long ones.
 
     The choice moves hashes alone; their number bounds what is broadcast and what reaches the driver. Copies count once.
     """
-    usable = labelled.where(F.col(label_col).isNotNull() & F.length(text_col).between(1, TRAINING_CHARS)).select(
+    usable = labelled.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("order"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
     chosen = usable.select("label", "order").distinct().withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE)
-    rows = usable.join(F.broadcast(chosen.drop("place")), ["label", "order"]).dropDuplicates(["label", "order"]).toPandas()
+    rows = usable.join(F.broadcast(chosen.drop("place")), ["label", "order"]).withColumn("text", extracts(F.col("text"), F.col("order")))
+    rows = rows.dropDuplicates(["label", "order"]).toPandas()
     rows = rows.sort_values(["label", "order"])
     return train(list(rows["text"]), list(rows["label"]))
 

@@ -51,3 +51,14 @@ def test_long_runs_of_letters_are_read_to_their_end(spark):
     model = li.train([" ".join([a] * 9)] * 9 + [" ".join([b] * 9)] * 9, ["aa"] * 9 + ["bb"] * 9)
     row = li.identify(spark.createDataFrame([(1, a * 3 + b * 20)], "doc_id bigint, text string"), model).first()
     assert row["language"] == "bb" and row["n_switches"] == 1
+
+
+def test_a_language_with_long_documents_only_is_learned(spark):
+    # Made-up words of two languages.
+    a, b = "kala vala tuli meri ", "schtrom pfalz krumpf zwirn "
+    docs = spark.createDataFrame([(i, a * (20 + i), "aa") for i in range(5)] + [(9 + i, b * (900 + i), "bb") for i in range(5)], "doc_id bigint, text string, lang string")
+    model = li.train_on(docs)
+    assert model.languages == ["aa", "bb"]
+    assert {r["doc_id"]: r["language"] for r in li.identify(docs, model).collect()} == {r["doc_id"]: r["lang"] for r in docs.collect()}
+    longest = docs.select(F.max(F.length(li.extracts(F.col("text"), F.col("doc_id"))))).first()[0]
+    assert longest < li.EXTRACTS * (li.EXTRACT_CHARS + 1)
