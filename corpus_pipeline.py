@@ -13,8 +13,8 @@ from tessera.llm.byte_bpe import vocabulary_text
 from tessera.llm.components import write_once
 from tessera.llm.words import read_documents
 
-#: A document goes if its most likely language has a smaller share of its letters. Mixed texts stay well above it.
-LEAST_SHARE = 0.4
+#: A document goes if the most likely languages of its words are less certain on average. Texts that mix languages word by word stay well above it.
+LEAST_CERTAINTY = 0.5
 #: Column with a row's number.
 ROW = "_row"
 
@@ -38,10 +38,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language; the labels in ``docs`` train the model."""
+    """Drop documents without letters or with words of no clear language; the labels in ``docs`` train the model."""
     rows = numbered(docs)
     found = language_id.identify(rows, language_id.train_on(rows), ROW)
-    unclear = (F.col("language") == language_id.UNKNOWN) | (F.col("score") < LEAST_SHARE)
+    unclear = (F.col("language") == language_id.UNKNOWN) | (F.col("certainty") < LEAST_CERTAINTY)
     return rows.join(found.where(unclear).select(ROW), ROW, "left_anti").select(docs.columns)
 
 

@@ -187,11 +187,12 @@ def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang
 
 
 def identify(docs: DataFrame, model: WordLabeller, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language of every text: ``id_col``, ``language``, ``score``, ``n_words`` and ``n_switches``.
+    """Language of every text: ``id_col``, ``language``, ``score``, ``certainty``, ``n_words`` and ``n_switches``.
 
-    ``score`` is the share of letters that the language has in expectation, and ``n_switches`` counts neighbouring words
-    with different most likely languages. Of equally likely languages the first in the alphabet wins. A null text, or one
-    without letters, is ``und`` with score 0. Repeated rows are labelled each on its own; other columns are ignored.
+    ``score`` is the share of letters that the language has in expectation. ``certainty`` is the probability of each word's
+    most likely language, averaged over letters: it stays high where a text switches between languages. ``n_switches`` counts
+    neighbouring words with different most likely languages. Of equally likely languages the first in the alphabet wins. A null text, or one
+    without letters, is ``und`` with score and certainty 0. Repeated rows are labelled each on its own; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.lexicon, model.transitions))
 
@@ -202,18 +203,20 @@ def identify(docs: DataFrame, model: WordLabeller, id_col: str = "doc_id", text_
                 part = batch.slice(at, 2000)
                 documents = [letter_words(t) for t in part.column(1).to_pylist()]
                 full = [i for i, words in enumerate(documents) if words and labeller.languages]
-                rows: list[tuple] = [(UNKNOWN, 0.0, len(words), 0) for words in documents]
+                rows: list[tuple] = [(UNKNOWN, 0.0, 0.0, len(words), 0) for words in documents]
                 for i, found in zip(full, labeller.probabilities([documents[i] for i in full]), strict=True):
                     letters = np.fromiter(map(len, documents[i]), np.float64, len(found))
                     share = letters @ found / letters.sum()
                     best = found.argmax(axis=1)
-                    rows[i] = (labeller.languages[share.argmax()], min(1.0, float(share.max())), len(found), int((best[1:] != best[:-1]).sum()))
-                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (pa.string(), pa.float64(), pa.int64(), pa.int64()), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", "language", "score", "n_words", "n_switches"])
+                    certainty = letters @ found.max(axis=1) / letters.sum()
+                    rows[i] = (labeller.languages[share.argmax()], min(1.0, float(share.max())), min(1.0, float(certainty)), len(found),
+                               int((best[1:] != best[:-1]).sum()))
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (pa.string(), pa.float64(), pa.float64(), pa.int64(), pa.int64()), strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", "language", "score", "certainty", "n_words", "n_switches"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        run, f"id {kind}, language string, score double, n_words bigint, n_switches bigint").withColumnRenamed("id", id_col)
+        run, f"id {kind}, language string, score double, certainty double, n_words bigint, n_switches bigint").withColumnRenamed("id", id_col)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

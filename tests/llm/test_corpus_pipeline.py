@@ -48,3 +48,13 @@ def test_null_and_repeated_ids_pass_all_stages(spark, number_first):
     assert sorted(t.replace("token=k3yOfOneOwner", "[secret]") for _, t in passages) == sorted(t for _, t in masked)
     assert sum("[secret]" in t for _, t in masked) == 2
     assert corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").count() == 8
+
+
+def test_texts_in_three_languages_stay(spark):
+    # Made-up words of three languages, and letters that none of them has.
+    words = {"aa": "kala vala tuli meri ", "bb": "schtrom pfalz krumpf zwirn ", "cc": "oxique youx beuxo quoie "}
+    rows = [(i, text * (5 + i), lang) for i in range(9) for lang, text in words.items()]
+    rows = [(i, text, lang) for i, (_, text, lang) in enumerate(rows)] + [(100, "".join(words.values()) * 9, None), (101, "жщю ъыэ фцч " * 20, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert kept == {*range(27), 100}
