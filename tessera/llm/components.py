@@ -14,6 +14,22 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A key with more than one of this many rows is joined by broadcast. There can be no more such keys than this.
+HOT_KEYS = 10_000
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """Join ``rows`` with ``table``, which has every ``key`` of theirs once and its number of rows in ``count``.
+
+    Frequent keys go to all tasks and leave their rows where they are, so that no task gets all rows of one key.
+    """
+    table = write_once(table, "counted")
+    total = table.agg(F.sum(count)).first()[0] or 0
+    hot = F.col(count) * HOT_KEYS > max(total, HOT_KEYS)
+    often, rest = F.broadcast(table.where(hot).drop(count)), table.where(~hot).drop(count)
+    return rows.join(often, key).unionByName(rows.join(often.select(key), key, "left_anti").join(rest, key))
+
+
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
     """Connect the neighbours of every node to the smallest of them: larger neighbours, or smaller ones."""
     if large:

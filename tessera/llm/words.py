@@ -6,6 +6,7 @@ return. Hashes are 64 bits wide and depend on the bytes alone, so every worker c
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +28,19 @@ def read_documents(spark: SparkSession, data_dir: str, table: str = "documents")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def text_pieces(text: bytes, size: int = SLICE_BYTES) -> Iterator[bytes]:
+    """Consecutive pieces of a text of about ``size`` bytes, cut before white space only."""
+    low = 0
+    while low < len(text):
+        cut = _SPACE.search(text, low + size)
+        high = cut.start() if cut else len(text)
+        yield text[low:high]
+        low = high
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
