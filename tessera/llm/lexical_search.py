@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.components import write_once
+from tessera.llm.ranking import Ranking
 from tessera.llm.words import read_documents, text_pieces
 
 BEST = 20
@@ -84,23 +85,6 @@ def tile_scores(tile: Tile, row: np.ndarray, term: np.ndarray, impact: np.ndarra
     return total
 
 
-class Ranking:
-    """The best documents of one item so far: highest scores first, equal ones by ascending id."""
-
-    def __init__(self, best: int):
-        self.best, self.scores, self.ids = best, np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        least = self.scores[-1] if len(self.scores) == self.best else 1
-        near = np.flatnonzero(scores >= least)
-        if len(near) > self.best:  # all that tie with the last place stay
-            near = near[scores[near] >= np.partition(scores[near], -self.best)[-self.best]]
-        if len(near):
-            scores, ids = np.append(self.scores, scores[near]), np.append(self.ids, ids[near])
-            order = np.lexsort((ids, -scores))[:self.best]
-            self.scores, self.ids = scores[order], ids[order]
-
-
 def _count_known(batches: Iterator[pa.RecordBatch], known: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     """Id and number of terms of each document that has any, and the counts of the terms in ``known``."""
     for batch in batches:
