@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Keep identical rows once (repeated deliveries)."""
@@ -70,9 +70,24 @@ def join_interval(facts: DataFrame, anchors: DataFrame, key_facts: str, key_anch
     return facts.join(anchors, cond, "inner")
 
 
+def join_latest(rows: DataFrame, events: DataFrame, keys: list[str], day: str, keep: list[str], most_days: int | None = None) -> DataFrame:
+    """Each row with the ``keep`` columns of its key's latest event on or before its ``day``, at most ``most_days`` old.
+
+    Rows without such an event get nulls. ``events`` should have one row per key and day. Both series are merged in
+    order and read once, so the work is linear in their length and no row meets more than one event.
+    """
+    event = F.struct(F.col(day).alias("_at"), *keep)
+    row = F.struct(*rows.columns)
+    merged = (rows.select(*keys, F.col(day).alias("_day"), F.lit(1).alias("_kind"), row.alias("_row"), F.lit(None).alias("_event"))
+              .unionByName(events.select(*keys, F.col(day).alias("_day"), F.lit(0).alias("_kind"), F.lit(None).alias("_row"), event.alias("_event"))))
+    so_far = Window.partitionBy(*keys).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    found = merged.withColumn("_event", F.last("_event", ignorenulls=True).over(so_far)).where("_kind = 1")
+    fresh = F.lit(True) if most_days is None else F.date_diff("_day", F.col("_event._at")) <= most_days
+    return found.select("_row.*", *[F.when(fresh, F.col(f"_event.{c}")).alias(c) for c in keep])
+
+
 def top_k_by_count(df: DataFrame, key: str, k: int = 10, count_name: str = "n") -> DataFrame:
     """The ``k`` keys with most rows, ties by key, with their rank (1..k)."""
-    from pyspark.sql import Window
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     w = Window.orderBy(F.col(count_name).desc(), F.col(key).asc())
     top = counts.orderBy(F.col(count_name).desc(), F.col(key).asc()).limit(k)

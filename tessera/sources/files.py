@@ -43,6 +43,21 @@ def scan_price_files(spark: SparkSession, path_glob: str, header: bool = True) -
     return raw.select(symbol.alias("symbol"), "trade_date", "open", "high", "low", "close", "volume", "adj_close")
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def scan_price_column(spark: SparkSession, path: str, symbol: str = r"([^/]*?)(\.[^./]*)?$") -> DataFrame:
+    """Files that hold one price in each line after a title: ``symbol``, ``place`` (from 1, in file order) and ``price``.
+
+    The symbol is the first group of the pattern ``symbol`` in the file's path, by default the file name without its extension.
+    A line that is empty or no number keeps its place and has no price. A file belongs to one symbol and is read whole.
+    """
+    text = F.regexp_replace("value", r"\r?\n\z", "")  # the end of the last line starts no other
+    lines = spark.read.text(path, wholetext=True).select(
+        F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), symbol, 1).alias("symbol"), F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
+    return lines.where("place > 0").select("symbol", "place", F.when(F.col("line").rlike(_NUMBER), F.trim("line").try_cast("double")).alias("price"))
+
+
 #: Allele numbers are 32-bit integers.
 MOST_ALLELES = (1 << 31) - 1
 

@@ -26,6 +26,7 @@ SCHEMAS: dict[str, str] = {
                            + ["amount double", "class int"]),
     "bars": "symbol string, trade_date string, open double, high double, low double, close double, "
             "volume bigint, adj_close double",
+    "option_prices": "symbol string, trade_date string, strike double, price double",
     "genotype_calls": "sample_id string, contig string, start_pos bigint, end_pos bigint, ref_allele string, "
                       "alt_allele string, alleles array<string>",
     "panel": "sample string, pop string, super_pop string, gender string",

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["titles", "ratings", "accounts", "claims", "card_txns", "bars", "genotype_calls", "panel", "articles",
-          "anchors", "readings", "bank_calls", "embeddings", "file_lines"]
+          "anchors", "readings", "bank_calls", "embeddings", "file_lines", "option_prices"]
 
 
 def duck_rows(sql: str, data_dir: str):
