@@ -1,4 +1,5 @@
-"""Genotype operators: allele counts, complete variants, carrier filters and the sample x variant matrix."""
+"""Genotype operators: allele counts, complete variants, the sample x variant matrix, principal
+components and allele frequencies."""
 
 from __future__ import annotations
 
@@ -6,7 +7,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.operators import relational, windows
+from tessera.operators import windows
+from tessera.operators.metrics import attach_one_row
+from tessera.session import cut_lineage
 
 
 def variant_key() -> F.Column:
@@ -14,21 +17,25 @@ def variant_key() -> F.Column:
     return F.concat_ws(":", F.col("contig"), F.col("start_pos").cast("string"), F.col("end_pos").cast("string"))
 
 
-def allele_counts(calls: DataFrame, panel: DataFrame) -> DataFrame:
-    """Distinct calls of panel samples with the number of non-reference alleles (any entry but ``REF``:
-    alternate, other alternate and no-call all count one)."""
-    samples = panel.select(F.col("sample").alias("sample_id")).distinct()
-    kept = calls.dropDuplicates().join(samples, "sample_id", "left_semi")
-    return kept.select("sample_id", "contig", "start_pos", "end_pos", variant_key().alias("variant"),
-                       F.size(F.filter("alleles", lambda a: a != F.lit("REF"))).cast("int").alias("alt_count"))
+def allele_counts(calls: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+    """Number of non-reference alleles of every sample at every variant it is called for, one row for both.
+
+    Any entry but ``REF`` counts: alternate, other alternate and no-call. Calls of a variant with several alternate alleles
+    have a row for each of them, and all name the same alleles; should repeated calls differ, the highest number counts.
+    With ``panel``, only its samples are kept.
+    """
+    if panel is not None:
+        calls = calls.join(panel.select(F.col("sample").alias("sample_id")), "sample_id", "left_semi")
+    found = F.size(F.filter("alleles", lambda a: a != F.lit("REF"))).cast("int")
+    return calls.groupBy("sample_id", "contig", "start_pos", "end_pos").agg(F.max(found).alias("alt_count")).select(
+        "sample_id", "contig", "start_pos", "end_pos", variant_key().alias("variant"), "alt_count")
 
 
 def complete_variants(counts: DataFrame) -> DataFrame:
-    """Variants called for every panel sample that is called anywhere, with their carrier count."""
+    """Variants called for every sample that is called anywhere, with their carrier count."""
     n_called = counts.agg(F.count_distinct("sample_id").alias("_total"))
     per = counts.groupBy("contig", "start_pos", "end_pos", "variant").agg(
-        F.count_distinct("sample_id").alias("n_samples"), F.count_if(F.col("alt_count") > 0).alias("carriers"))
-    from tessera.operators.metrics import attach_one_row
+        F.count(F.lit(1)).alias("n_samples"), F.count_if(F.col("alt_count") > 0).alias("carriers"))
     return attach_one_row(per, n_called).where(F.col("n_samples") == F.col("_total")).drop("_total")
 
 
@@ -46,33 +53,74 @@ def genotype_matrix(counts: DataFrame, complete: DataFrame, contig_order: list[s
         F.transform(F.array_sort(F.collect_list(F.struct("vidx", "alt_count"))), lambda s: s["alt_count"]).alias("counts"))
 
 
-def sample_products(counts: DataFrame, complete: DataFrame) -> np.ndarray:
-    """Products of all pairs of samples (in order of their ids) over the complete variants, each variant less its mean.
+#: Samples whose sums travel together.
+_SAMPLE_BLOCK = 1024
+
 
-    A task adds up the products of its variants, and sums are added by sample, so the driver gets one square matrix of the
-    samples, however many variants there are.
+def _times_products(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """Products of all pairs of samples times ``basis`` (samples x directions), without forming the products.
+
+    A task adds up its variants, and the executors add up the tasks' sums, so the driver gets a matrix of the size of ``basis``.
     """
-    variants = counts.join(complete.select("variant"), "variant").groupBy("variant").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("sample_id", "alt_count"))), lambda s: s["alt_count"]).alias("row"))
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches):
-        total = None
+        total = np.zeros_like(shared.value)
         for pdf in batches:
             if len(pdf):
                 x = np.stack(pdf["row"].to_numpy()).astype(float)
                 x -= x.mean(axis=1, keepdims=True)
-                total = x.T @ x if total is None else total + x.T @ x
-        if total is not None:
-            yield pd.DataFrame({"sample": range(len(total)), "products": list(total)})
-
-    add = lambda pdf: pd.DataFrame({"sample": pdf["sample"].iloc[:1], "products": [np.sum(np.stack(pdf["products"].to_numpy()), axis=0)]})
-    schema = "sample int, products array<double>"
-    rows = variants.select("row").mapInPandas(multiply, schema).groupBy("sample").applyInPandas(add, schema).collect()
-    return np.array([r["products"] for r in sorted(rows, key=lambda r: r["sample"])])
-
-
-def principal_coordinates(products: np.ndarray, components: int) -> np.ndarray:
-    """Samples on their leading principal components: distances are those of the projected counts."""
-    values, vectors = np.linalg.eigh(products)
-    leading = np.argsort(values)[::-1][:components]
-    return vectors[:, leading] * np.sqrt(np.clip(values[leading], 0, None))
+                total += x.T @ (x @ shared.value)
+        starts = range(0, len(total), _SAMPLE_BLOCK)
+        yield pd.DataFrame({"start": starts, "sums": [total[i:i + _SAMPLE_BLOCK].ravel() for i in starts]})
+
+    add = lambda pdf: pd.DataFrame({"start": pdf["start"].iloc[:1], "sums": [np.sum(np.stack(pdf["sums"].to_numpy()), axis=0)]})
+    schema = "start int, sums array<double>"
+    blocks = rows.mapInPandas(multiply, schema).groupBy("start").applyInPandas(add, schema).collect()
+    out = np.zeros_like(basis)
+    for block in blocks:
+        sums = np.array(block["sums"]).reshape(-1, basis.shape[1])
+        out[block["start"]:block["start"] + len(sums)] = sums
+    return out
+
+
+def principal_coordinates(counts: DataFrame, complete: DataFrame, components: int = 50, spare: int = 10, passes: int = 12,
+                          tolerance: float = 1e-4) -> tuple[list[str], np.ndarray]:
+    """Sample ids in order, and the samples' places on the leading principal components of their centred counts.
+
+    A randomised range finder: a random subspace with ``spare`` more directions than wanted is multiplied by the data until the
+    variance that it holds grows by less than ``tolerance``. What reaches the driver is samples x directions numbers,
+    however many variants there are. The places are true projections on orthogonal directions of length 1 at every pass.
+    """
+    rows = counts.join(complete.select("variant"), "variant").groupBy("variant").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("sample_id", "alt_count"))), lambda s: s["alt_count"]).alias("row"))
+    rows = cut_lineage(rows.select("row"))
+    samples = sorted(r[0] for r in counts.select("sample_id").distinct().collect())
+    components = max(0, min(components, len(samples) - 1, rows.count()))
+    if not components:
+        return samples, np.zeros((len(samples), 0))
+    width, held = min(len(samples), components + spare), 0.0
+    basis = np.linalg.qr(np.random.default_rng(42).normal(size=(len(samples), width)))[0]
+    for _ in range(passes):
+        product = _times_products(rows, basis)
+        values, vectors = np.linalg.eigh(basis.T @ product)
+        values, vectors = values[::-1][:components], vectors[:, ::-1][:, :components]
+        if width == len(samples) or values.sum() <= held * (1 + tolerance):
+            break
+        held, basis = values.sum(), np.linalg.qr(product)[0]
+    real = values > 1e-9 * max(values[0], 1e-9)  # directions without variance hold every sample at 0
+    return samples, np.where(real, product @ vectors / np.sqrt(np.where(real, values, 1.0)), 0.0)
+
+
+def allele_frequencies(calls: DataFrame, panel: DataFrame) -> DataFrame:
+    """Frequency of each alternate allele in each population: its share of all alleles that were called.
+
+    Samples without a population are left out. Calls of one allele from several files or lines are added up; a sample
+    counts once. A frequency is null where no allele was called.
+    """
+    allele = ["contig", "start_pos", "end_pos", "ref_allele", "alt_allele", "pop"]
+    number = lambda keep: F.sum(F.size(F.filter("alleles", keep))).cast("bigint")
+    known = calls.join(panel.select(F.col("sample").alias("sample_id"), "pop"), "sample_id")
+    samples = known.groupBy(*allele, "sample_id").agg(number(lambda a: a != "NO_CALL").alias("n_alleles"), number(lambda a: a == "ALT").alias("n_alt"))
+    return samples.groupBy(*allele).agg(F.count(F.lit(1)).alias("n_samples"), F.sum("n_alleles").alias("n_alleles"), F.sum("n_alt").alias("n_alt")).withColumn(
+        "frequency", F.try_divide("n_alt", "n_alleles"))

@@ -29,9 +29,9 @@ def allele_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GENOTYPE_ALLELE_COUNTS_SQL = """
-SELECT DISTINCT sample_id, contig || ':' || start_pos || ':' || end_pos AS variant,
-       CAST(len(list_filter(alleles, lambda a: a <> 'REF')) AS INTEGER) AS alt_count
-FROM (SELECT DISTINCT * FROM genotype_calls) WHERE sample_id IN (SELECT sample FROM panel)"""
+SELECT sample_id, contig || ':' || start_pos || ':' || end_pos AS variant,
+       CAST(max(len(list_filter(alleles, lambda a: a <> 'REF'))) AS INTEGER) AS alt_count
+FROM genotype_calls WHERE sample_id IN (SELECT sample FROM panel) GROUP BY sample_id, contig, start_pos, end_pos"""
 
 
 def variants_by_frequency(spark: SparkSession, data_dir: str, low: int = 11, high: int = 11) -> DataFrame:
@@ -41,9 +41,9 @@ def variants_by_frequency(spark: SparkSession, data_dir: str, low: int = 11, hig
 
 
 _COMPLETE_SQL = """
-c AS (SELECT DISTINCT sample_id, contig, start_pos, end_pos,
-             CAST(len(list_filter(alleles, lambda a: a <> 'REF')) AS INTEGER) AS alt_count
-      FROM genotype_calls WHERE sample_id IN (SELECT sample FROM panel)),
+c AS (SELECT sample_id, contig, start_pos, end_pos,
+             CAST(max(len(list_filter(alleles, lambda a: a <> 'REF'))) AS INTEGER) AS alt_count
+      FROM genotype_calls WHERE sample_id IN (SELECT sample FROM panel) GROUP BY 1, 2, 3, 4),
 v AS (SELECT contig, start_pos, end_pos, contig || ':' || start_pos || ':' || end_pos AS variant,
              count(DISTINCT sample_id) AS n_samples, count(*) FILTER (WHERE alt_count > 0) AS carriers
       FROM c GROUP BY 1, 2, 3),
@@ -104,11 +104,28 @@ def population_kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 20,
     """Within-cluster squared distance of k-means for each k in 2..k_max (below the sample count), on the
     leading principal components of the genotype matrix."""
     counts = cut_lineage(_counts(spark, data_dir))
-    products = genotypes.sample_products(counts, genotypes.complete_variants(counts))
-    places = genotypes.principal_coordinates(products, components).tolist() if len(products) else []
-    projected = spark.createDataFrame([(p,) for p in places], "place array<double>").select(array_to_vector("place").alias("features")).cache()
+    _, places = genotypes.principal_coordinates(counts, genotypes.complete_variants(counts), components)
+    projected = spark.createDataFrame([(p,) for p in places.tolist()], "place array<double>").select(array_to_vector("place").alias("features")).cache()
     rows = []
     for k in range(2, min(k_max, len(places) - 1) + 1):
         rows.append((k, float(KMeans(k=k, seed=42, maxIter=50).fit(projected).summary.trainingCost)))
     projected.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")
+
+
+def population_components(spark: SparkSession, data_dir: str, components: int = 50) -> DataFrame:
+    """Every genotyped sample on the principal components of the genotypes, with its population where that is known.
+
+    Samples of unknown population are placed next to those they resemble, which is what the components are for.
+    """
+    counts = cut_lineage(genotypes.allele_counts(read_table(spark, data_dir, "genotype_calls")))
+    samples, places = genotypes.principal_coordinates(counts, genotypes.complete_variants(counts), components)
+    placed = spark.createDataFrame(list(zip(samples, places.tolist(), strict=True)), "sample_id string, components array<double>")
+    panel = read_table(spark, data_dir, "panel").select(F.col("sample").alias("sample_id"), "pop")
+    return placed.join(panel, "sample_id", "left").select("sample_id", "pop", "components")
+
+
+def population_allele_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every alternate allele in each population, straight from raw VCF files."""
+    calls, _ = parse_genotypes(file_lines(spark, data_dir, "genotypes"))
+    return genotypes.allele_frequencies(calls, read_table(spark, data_dir, "panel"))
