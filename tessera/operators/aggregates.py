@@ -6,8 +6,13 @@ per column, instead of exploding every input row into one row per column.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
+from tessera.operators.relational import join_on_keys
+from tessera.operators.windows import prefix_sums
+
 
 def _stack(single_row: DataFrame, names: list[str], fields: list[str], name_col: str = "column_name") -> DataFrame:
     """Turn a one-row frame with ``<field>__<i>`` columns into one row per name."""
@@ -50,34 +55,54 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def exact_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float]) -> DataFrame:
     """Per group, for each probability p the smallest value with at least p of the group at or below it.
 
-    ``percentile_disc`` keeps a count per distinct value and merges partial results, so memory
-    follows the number of distinct values, not rows.
+    Equal values are counted first. The counts are sorted in range partitions and summed up over all groups at once, which gives every
+    value its rank, so no task holds a whole group, however many distinct values it has. Null values are left out.
     """
-    aggs = [F.count(col).alias("n")]
-    for name, p in probs.items():
-        aggs.append(F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)").alias(name))
-    return df.where(F.col(col).isNotNull()).groupBy(*keys).agg(*aggs)
+    counted = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = prefix_sums(counted, [*keys, col], {"_upto": F.col("_rows")})
+    groups = ranked.groupBy(*keys).agg(F.sum("_rows").alias("n"), F.min(F.col("_upto") - F.col("_rows")).alias("_start"))
+    placed = join_on_keys(ranked, groups, keys).withColumn("_share", (F.col("_upto") - F.col("_start")) / F.col("n"))
+    return placed.groupBy(*keys).agg(F.max("n").alias("n"), *[F.min(F.when(F.col("_share") >= p, F.col(col))).alias(name) for name, p in probs.items()])
+
+
+def pair_moments(df: DataFrame, cols: list[str], means: list[float]) -> DataFrame:
+    """For every two columns ``i <= j``: rows with both, and sums, squares and products of their distances from ``means``.
+
+    Each partition multiplies its values, with zeros for missing ones, and its masks of known values as matrices, and sends one row
+    per pair. Rows of different partitions are added up.
+    """
+    low, high = np.triu_indices(len(cols))
+
+    def multiply(batches):
+        totals = np.zeros((6, len(low)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - means
+            known = ~np.isnan(x)
+            x, mask = np.where(known, x, 0.0), known.astype(float)
+            sums, squares = x.T @ mask, (x * x).T @ mask
+            totals += [m[low, high] for m in (mask.T @ mask, sums, sums.T, squares, squares.T, x.T @ x)]
+        yield pa.RecordBatch.from_arrays([pa.array(low, pa.int32()), pa.array(high, pa.int32()), *map(pa.array, totals)], ["i", "j", *names])
+
+    names = ["n", "a", "b", "aa", "bb", "ab"]
+    parts = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"x{i}") for i, c in enumerate(cols)]).mapInArrow(
+        multiply, ", ".join(["i int", "j int", *[f"{m} double" for m in names]]))
+    return parts.groupBy("i", "j").agg(*[F.sum(m).alias(m) for m in names])
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of ``cols`` (pairwise complete rows).
+    """Pearson correlation of every ordered pair of ``cols``, each over the rows that have both values.
 
-    Each row is stacked into one small row per unordered pair and aggregated by pair, so the plan
-    holds three aggregate functions instead of three per pair; partial aggregation leaves one row per
-    pair and task before the shuffle. Each pair is reported in both orders; a zero-variance side gives null.
+    A pair without rows, or with a side that never varies, gives null. NaN counts as missing.
     """
-    pairs = [(x, cols[j]) for i, x in enumerate(cols) for j in range(i, len(cols))]
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("k"), F.col(x).cast("double").alias("a"), F.col(y).cast("double").alias("b"))
-        for k, (x, y) in enumerate(pairs)])))
-    sums = stacked.groupBy("k").agg(F.regr_sxy("b", "a").alias("sxy"), F.regr_sxx("b", "a").alias("sxx"),
-                                    F.regr_syy("b", "a").alias("syy"))
-    corr = sums.select("k", F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
-                                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("corr"))
-    names = df.sparkSession.createDataFrame(
-        [(k, x, y) for k, (x, y) in enumerate(pairs)] + [(k, y, x) for k, (x, y) in enumerate(pairs) if x != y],
-        "k int, x string, y string")
-    return names.join(corr, "k", "left").select("x", "y", "corr")
+    means = df.agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))) for c in cols]).first()
+    sums = pair_moments(df, cols, [m or 0.0 for m in means])
+    spread = lambda total, squares: F.col(squares) - F.col(total) * F.col(total) / F.col("n")
+    varies = lambda total, squares: spread(total, squares) > F.col(squares) * 1e-12  # what is left of a constant is rounding
+    corr = F.when((F.col("n") > 0) & varies("a", "aa") & varies("b", "bb"),
+                  (F.col("ab") - F.col("a") * F.col("b") / F.col("n")) / F.sqrt(spread("a", "aa") * spread("b", "bb")))
+    name = lambda place: F.element_at(F.array(*map(F.lit, cols)), F.col(place) + 1)
+    both = F.array(F.struct(name("i").alias("x"), name("j").alias("y")), F.struct(name("j").alias("x"), name("i").alias("y")))
+    return sums.select(F.explode(F.array_distinct(both)).alias("pair"), corr.alias("corr")).select("pair.x", "pair.y", "corr")
 
 
 def fixed_width_histogram(df: DataFrame, col: str, keys: list[str], low: float, high: float, bins: int,

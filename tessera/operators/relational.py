@@ -70,6 +70,13 @@ def join_interval(facts: DataFrame, anchors: DataFrame, key_facts: str, key_anch
     return facts.join(anchors, cond, "inner")
 
 
+def join_on_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null equals null as in a grouping. The key columns come from ``rows``."""
+    named = table.withColumnsRenamed({k: f"_key_{i}" for i, k in enumerate(keys)})
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(named[f"_key_{i}"]) for i, k in enumerate(keys)])
+    return rows.join(named, same, how).drop(*[f"_key_{i}" for i in range(len(keys))])
+
+
 def join_latest(rows: DataFrame, events: DataFrame, keys: list[str], day: str, keep: list[str], most_days: int | None = None) -> DataFrame:
     """Each row with the ``keep`` columns of its key's latest event on or before its ``day``, at most ``most_days`` old.
 

@@ -6,8 +6,10 @@ Per-key windows partition by the key, so each series is ordered inside one task;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from tessera.operators.relational import join_on_keys
 from tessera.session import cut_lineage
 
 
@@ -37,8 +39,9 @@ def exponential_moving_average(df: DataFrame, keys: list[str], order: list[str],
                                out: str | None = None) -> DataFrame:
     """Weight-normalised EMA over all earlier rows: ``sum(d^(t-i) x_i) / sum(d^(t-i))``, ``d = 1 - 2/(n+1)``.
 
-    Null values keep their position and carry no weight. Each series is cut into blocks: sums run inside a
-    block, and the final sums of the blocks before it are decayed and added, so no row is left out.
+    Null values keep their position and carry no weight. This is a segmented scan: each series is cut into blocks that are
+    summed by themselves, one state is carried from block to block, and every row adds the faded state before its block. The work is
+    linear in the length of a series, and no row is left out.
     """
     out = out or f"{col}_ema{n}"
     decay = 1.0 - 2.0 / (n + 1)
@@ -52,15 +55,24 @@ def exponential_moving_average(df: DataFrame, keys: list[str], order: list[str],
     weight = F.when(F.col(col).isNotNull(), scale).otherwise(0.0)
     rows = (rows.withColumn("_sum", F.sum(F.coalesce(F.col(col) * scale, F.lit(0.0))).over(block) / scale)
                 .withColumn("_weight", F.sum(weight).over(block) / scale))
-    last = F.when(F.col("_at") == _EMA_BLOCK - 1, F.struct("_sum", "_weight"))
-    before = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.aggregate(
-        F.collect_list(last).over(before), F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("w")),
-        lambda a, e: F.struct((a["s"] * decay ** _EMA_BLOCK + e["_sum"]).alias("s"), (a["w"] * decay ** _EMA_BLOCK + e["_weight"]).alias("w")))
-    rows = rows.withColumn("_carried", carried)
+    full = rows.where(F.col("_at") == _EMA_BLOCK - 1).select(*keys, "_block", "_sum", "_weight")  # only a full block has a next one
+    schema = T.StructType([*full.select(*keys, "_block").schema, T.StructField("_sum_before", T.DoubleType()), T.StructField("_weight_before", T.DoubleType())])
+    before = full.groupBy(*keys).applyInPandas(lambda blocks: _carry(blocks, decay ** _EMA_BLOCK), schema)
+    rows = join_on_keys(rows, before, [*keys, "_block"], "left")
     faded = F.pow(F.lit(decay), F.col("_at") + 1)
-    value = F.try_divide(F.col("_sum") + faded * F.col("_carried.s"), F.col("_weight") + faded * F.col("_carried.w"))
-    return rows.withColumn(out, F.when(F.col(col).isNotNull(), value)).drop("_row", "_block", "_at", "_sum", "_weight", "_carried")
+    carried = lambda name: faded * F.coalesce(name, F.lit(0.0))
+    value = F.try_divide(F.col("_sum") + carried("_sum_before"), F.col("_weight") + carried("_weight_before"))
+    return rows.withColumn(out, F.when(F.col(col).isNotNull(), value)).select(*df.columns, out)
+
+
+def _carry(blocks: pd.DataFrame, fade: float) -> pd.DataFrame:
+    """The state of a series at the end of each full block, given to the block after it."""
+    blocks = blocks.sort_values("_block")
+    states, total, weight = [], 0.0, 0.0
+    for own_total, own_weight in zip(blocks["_sum"], blocks["_weight"], strict=True):
+        total, weight = total * fade + own_total, weight * fade + own_weight
+        states.append((total, weight))
+    return blocks.assign(_block=blocks["_block"] + 1, _sum_before=[s for s, _ in states], _weight_before=[w for _, w in states]).drop(columns=["_sum", "_weight"])
 
 
 def lagged_window(df: DataFrame, keys: list[str], order: list[str], col: str, width: int, out: str = "features") -> DataFrame:
