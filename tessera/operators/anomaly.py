@@ -1,19 +1,20 @@
 """Unsupervised reconstruction model (tanh autoencoder) trained data-parallel on Spark.
 
-The weights (a few hundred numbers) travel with each task; every partition computes the gradient
-of its rows' reconstruction error with NumPy inside ``mapInPandas``. The executors add these gradients
-up, weight by weight, and the driver takes an Adam step with the one sum. The full-batch gradient is a plain sum over rows, so training does not depend on how the
-rows are partitioned. Scoring and hidden-layer activations run the same forward pass per Arrow batch.
+Rows are dealt into shards by their values. In every Spark job each shard takes some steps on its own rows with NumPy inside
+``mapInPandas``, and the executors average the weights (a few hundred numbers) that the shards end up with. Scoring and hidden-layer activations run the same forward pass per Arrow batch.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tessera.session import cut_lineage
+
 
 class Autoencoder:
     """Layer widths ``[d, h1, ..., d]``; tanh hidden layers and a linear output layer."""
@@ -59,14 +60,15 @@ class Autoencoder:
             acts.append(z if k == n_layers - 1 else np.tanh(z))
         return acts
 
-    def loss_and_grad(self, x: np.ndarray) -> tuple[float, np.ndarray]:
-        """Sum over rows of the per-row mean squared reconstruction error, and its gradient."""
+    def loss_and_grad(self, x: np.ndarray, times: np.ndarray | float = 1.0) -> tuple[float, np.ndarray]:
+        """Sum over rows of the per-row mean squared reconstruction error, and its gradient; each row counts ``times`` times."""
         acts = self.forward(x)
         d = x.shape[1]
         diff = acts[-1] - x
-        loss = float((diff * diff).sum() / d)
+        times = np.broadcast_to(times, len(x))[:, None]
+        loss = float((times * diff * diff).sum() / d)
         grads = [None] * len(self.params)
-        delta = 2.0 * diff / d
+        delta = 2.0 * times * diff / d
         n_layers = len(self.params) // 2
         for k in reversed(range(n_layers)):
             grads[2 * k] = acts[k].T @ delta
@@ -80,56 +82,72 @@ def _matrix(pdf: pd.Series) -> np.ndarray:
     return np.stack(pdf.to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
 
 
-def partition_gradients(rows: DataFrame, model: Autoencoder, col: str = "x") -> DataFrame:
-    """One row per partition with the summed loss, gradient and row count of that partition."""
-    payload = model.to_json()
+@dataclass
+class Adam:
+    """State of the optimiser: weights, running means of gradients and their squares, and the loss at each step."""
 
-    def grad(batches):
-        m = Autoencoder.from_json(payload)
-        total_loss, total_grad, n = 0.0, np.zeros(m.flat().size), 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = _matrix(pdf[col])
-            loss, g = m.loss_and_grad(x)
-            total_loss, total_grad, n = total_loss + loss, total_grad + g, n + len(x)
-        yield pd.DataFrame({"loss": [total_loss], "grad": [total_grad.tolist()], "n": [n]})
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    losses: list[float]
 
-    return rows.select(col).mapInPandas(grad, "loss double, grad array<double>, n bigint")
+    @classmethod
+    def start(cls, weights: np.ndarray) -> "Adam":
+        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), [])
+
+    def step(self, loss: float, gradient: np.ndarray, rows: float, rate: float) -> None:
+        """Take a step from the sums over all rows."""
+        self.losses.append(loss / rows)
+        t, gradient = len(self.losses), gradient / rows
+        self.mean = 0.9 * self.mean + 0.1 * gradient
+        self.square = 0.999 * self.square + 0.001 * gradient * gradient
+        self.weights = self.weights - rate * (self.mean / (1 - 0.9 ** t)) / (np.sqrt(self.square / (1 - 0.999 ** t)) + 1e-8)
+
+
+#: Steps that a shard takes by itself before the shards' weights are averaged.
+LOCAL_STEPS = 15
+#: Rows are dealt into at least this many shards, and into more where a shard would exceed so many bytes.
+SHARDS, SHARD_BYTES = 8, 64 << 20
 
 
-def total_gradient(rows: DataFrame, model: Autoencoder, col: str = "x") -> tuple[float, int, np.ndarray]:
-    """Loss, number of rows and gradient of all rows. What reaches the driver does not grow with the partitions."""
-    parts = partition_gradients(rows, model, col)
-    values = F.concat(F.array("loss", F.col("n").cast("double")), "grad")
-    sums = parts.select(F.posexplode(values).alias("place", "value")).groupBy("place").agg(F.sum("value").alias("total"))
-    total = np.zeros(model.flat().size + 2)
-    for row in sums.collect():
-        total[row["place"]] = row["total"]
-    return float(total[0]), int(total[1]), total[2:]
+def _train_shards(rows: DataFrame, widths: list[int], state: Adam, steps: int, rate: float) -> Adam:
+    """One Spark job: every shard takes ``steps`` steps from the same state, and the executors average where they end up."""
+    done = len(state.losses)
+
+    def train(batches):
+        parts = [pdf for pdf in batches if len(pdf)]
+        for _, shard in pd.concat(parts).groupby("shard") if parts else ():
+            x, times = _matrix(shard["x"]), shard["times"].to_numpy(float)
+            model, own = Autoencoder(widths), Adam(state.weights, state.mean, state.square, list(state.losses))
+            for _ in range(steps):
+                model.set_flat(own.weights)
+                own.step(*model.loss_and_grad(x, times), times.sum(), rate)
+            values = np.concatenate([[1.0], own.weights, own.mean, own.square, own.losses[done:]])
+            yield pd.DataFrame({"values": [values * times.sum()]})
+
+    sums = rows.mapInPandas(train, "values array<double>").select(F.posexplode("values").alias("place", "value")).groupBy("place").agg(F.sum("value"))
+    total = np.array([value for _, value in sorted(map(tuple, sums.collect()))])
+    weights, mean, square, losses = np.split(total[1:] / total[0], np.cumsum([len(state.weights)] * 3))
+    return Adam(weights, mean, square, state.losses + losses.tolist())
 
 
 def fit_autoencoder(rows: DataFrame, widths: list[int], steps: int = 200, lr: float = 0.01, seed: int = 42,
                     col: str = "x") -> tuple[Autoencoder, list[float]]:
-    """Full-batch Adam on the mean reconstruction error; returns the model and the loss per step."""
+    """Adam on the mean reconstruction error; returns the model and the loss per step.
+
+    Rows are dealt into shards by their values, and equal rows count as one with a weight. In each Spark job the shards take
+    ``LOCAL_STEPS`` steps by themselves, then their weights are averaged, so a fit takes few jobs. Shards don't follow from partitions, and
+    neither does the result, but for rounding. A table without rows leaves the model as it starts.
+    """
     model = Autoencoder(widths, seed=seed)
-    rows = rows.select(col).cache()
-    m = np.zeros(model.flat().size)
-    v = np.zeros_like(m)
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    history = []
-    try:
-        for t in range(1, steps + 1):
-            loss, n, g = total_gradient(rows, model, col)
-            history.append(loss / n)
-            g = g / n
-            m = b1 * m + (1 - b1) * g
-            v = b2 * v + (1 - b2) * g * g
-            step = lr * (m / (1 - b1 ** t)) / (np.sqrt(v / (1 - b2 ** t)) + eps)
-            model.set_flat(model.flat() - step)
-    finally:
-        rows.unpersist()
-    return model, history
+    distinct = cut_lineage(rows.select(F.col(col).alias("x")).groupBy("x").agg(F.count(F.lit(1)).alias("times")))
+    count, state = distinct.count(), Adam.start(model.flat())
+    shards = max(SHARDS, -(-count * widths[0] * 8 // SHARD_BYTES))
+    dealt = cut_lineage(distinct.withColumn("shard", F.pmod(F.xxhash64("x"), F.lit(shards)).cast("int")).repartition(shards, "shard"))
+    while count and len(state.losses) < steps:
+        state = _train_shards(dealt, widths, state, min(LOCAL_STEPS, steps - len(state.losses)), lr)
+    model.set_flat(state.weights)
+    return model, state.losses
 
 
 def reconstruction_error(rows: DataFrame, model: Autoencoder, col: str = "x", out: str = "error") -> DataFrame:

@@ -52,15 +52,11 @@ def test_autoencoder_gradient_matches_finite_differences():
         assert abs((lu - ld) / (2 * eps) - g[i]) < 1e-5 * max(1.0, abs(g[i]))
 
 
-def test_autoencoder_gradient_independent_of_partitioning(spark):
-    rng = np.random.default_rng(1)
-    rows = [(i, rng.normal(size=6).tolist()) for i in range(50)]
-    df = spark.createDataFrame(rows, "id int, x array<double>")
-    m = anomaly.Autoencoder([6, 3, 6], seed=5)
-    loss, gradient = m.loss_and_grad(np.array([x for _, x in rows]))
-    for parts in (1, 3, 7):
-        got = anomaly.total_gradient(df.repartition(parts), m)
-        assert np.isclose(got[0], loss) and got[1] == 50 and np.allclose(got[2], gradient)
+def test_equal_rows_weigh_as_often_as_they_occur():
+    x, m = np.random.default_rng(7).normal(size=(4, 6)), anomaly.Autoencoder([6, 3, 6])
+    loss, gradient = m.loss_and_grad(np.repeat(x, [1, 3, 2, 1], axis=0))
+    weighted = m.loss_and_grad(x, np.array([1, 3, 2, 1]))
+    assert np.isclose(weighted[0], loss) and np.allclose(weighted[1], gradient)
 
 
 def test_autoencoder_flags(spark, sf001):

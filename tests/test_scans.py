@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators import aggregates, windows
+from tessera.operators import aggregates, anomaly, windows
 
 
 def test_quantiles_of_groups_with_ties_and_nulls(spark):
@@ -51,3 +51,16 @@ def test_moving_average_carries_its_state_over_blocks(spark):
         total, weight = (s * decay for s in state.get(k, (0.0, 0.0)))
         state[k] = (total, weight) if x is None else (total + x, weight + 1)
         assert found[k, t] is None if x is None else math.isclose(found[k, t], state[k][0] / state[k][1], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_autoencoder_does_not_depend_on_partitions(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 2)) @ rng.normal(size=(2, 5))
+    rows = spark.createDataFrame([(v,) for v in [*x.tolist(), *[x[0].tolist()] * 100]], "x array<double>")
+    fitted = [anomaly.fit_autoencoder(rows.repartition(parts), [5, 2, 5], steps=40, lr=0.05) for parts in (1, 5)]
+    for model, losses in fitted:
+        assert len(losses) == 40 and losses[-1] < 0.5 * losses[0]
+        assert np.allclose(model.flat(), fitted[0][0].flat(), atol=1e-9)
+    start = anomaly.Autoencoder([5, 2, 5])
+    assert math.isclose(fitted[0][1][0], start.loss_and_grad(np.vstack([x, np.repeat(x[:1], 100, axis=0)]))[0] / 400)
+    assert anomaly.fit_autoencoder(rows.limit(0), [5, 2, 5], steps=3)[1] == []
