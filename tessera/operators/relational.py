@@ -62,12 +62,16 @@ def join_interval(facts: DataFrame, anchors: DataFrame, key_facts: str, key_anch
                   anchor_day: str, before: int = 7, after: int = 7) -> DataFrame:
     """Facts of the same key whose day lies within ``[anchor - before, anchor + after]`` (both ends included).
 
-    An equi-join on the key with a residual range condition; Spark plans it as a hash or
-    sort-merge join on the key, never as a cartesian product.
+    Days are cut into buckets as long as the interval, and the bucket is a second join key, so the rows of one busy key are
+    spread over tasks. A fact is in one bucket and an anchor in the one or two that its interval touches, so no pair is lost or doubled.
     """
-    cond = ((facts[key_facts] == anchors[key_anchors])
-            & facts[fact_day].between(F.date_sub(anchors[anchor_day], before), F.date_add(anchors[anchor_day], after)))
-    return facts.join(anchors, cond, "inner")
+    width = before + after + 1
+    bucket = lambda day, shift: F.floor((F.unix_date(day) + shift) / width)
+    left = facts.withColumn("_fact_bucket", bucket(F.col(fact_day), 0))
+    right = anchors.withColumn("_anchor_bucket", F.explode(F.sequence(bucket(F.col(anchor_day), -before), bucket(F.col(anchor_day), after))))
+    near = left[fact_day].between(F.date_sub(right[anchor_day], before), F.date_add(right[anchor_day], after))
+    same = (left[key_facts] == right[key_anchors]) & (left["_fact_bucket"] == right["_anchor_bucket"])
+    return left.join(right, same & near).drop("_fact_bucket", "_anchor_bucket")
 
 
 def join_on_keys(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -39,13 +39,26 @@ def corpus_summary(docs: DataFrame, id_col: str = "doc_id", tokens_col: str = "t
     return attach_one_row(totals, terms).select("n_docs", "n_terms", "n_tokens", "n_doc_terms")
 
 
+#: Largest lemma table that is sent to every task, with the bytes that a row takes beside its text; tasks for one frequent word beyond it.
+LEMMA_BYTES, _ROW_BYTES, SALTS = 64 << 20, 64, 16
+
+
 def lemmatize(docs: DataFrame, lemma_table: DataFrame, id_col: str = "doc_id", tokens_col: str = "tokens",
               min_length: int = 4, out: str = "lemmas") -> DataFrame:
     """Replace each token by its lemma from ``lemma_table(token, lemma)`` (tokens without an entry are their
     own lemma) and drop lemmas shorter than ``min_length``; order and repeats are kept. Documents whose
-    lemmas are all dropped get an empty array."""
+    lemmas are all dropped get an empty array.
+
+    A table of at most ``LEMMA_BYTES`` goes to every task, so tokens stay where they are. A larger one is joined on salted
+    tokens, so that the occurrences of a frequent word are dealt over ``SALTS`` tasks."""
     pos = docs.select(id_col, F.posexplode(tokens_col).alias("_pos", "token"))
-    joined = pos.join(lemma_table.select("token", "lemma"), "token", "left")
+    lemma_table = lemma_table.select("token", "lemma")
+    size = lemma_table.agg(F.sum(F.octet_length("token") + F.octet_length("lemma") + _ROW_BYTES)).first()[0] or 0
+    if size <= LEMMA_BYTES:
+        joined = pos.join(F.broadcast(lemma_table), "token", "left")
+    else:
+        salted = lemma_table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        joined = pos.withColumn("_salt", F.pmod(F.xxhash64(id_col, "_pos"), F.lit(SALTS)).cast("int")).join(salted, ["token", "_salt"], "left")
     lem = joined.withColumn("lemma", F.coalesce("lemma", "token")).where(F.length("lemma") >= min_length)
     grouped = lem.groupBy(id_col).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pos", "lemma"))), lambda s: s["lemma"]).alias(out))

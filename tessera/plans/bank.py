@@ -115,7 +115,7 @@ SELECT sum(n_correct) / sum(n_actual) AS accuracy, 1 - sum(n_correct) / sum(n_ac
 FROM per"""
 
 
-def subscription_mlp(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (32,),
+def subscription_mlp(spark: SparkSession, data_dir: str, hidden: tuple[int, ...] = (32, 8, 32),
                      iteration_choices: tuple[int, ...] = (10, 25, 50, 100)) -> DataFrame:
     """Feed-forward classifier of subscription: scaled numeric columns (nulls filled with the training mean)
     and one-hot categories (every level kept), hash split 60/20/20. The number of training iterations is

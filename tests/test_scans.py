@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.operators import aggregates, anomaly, windows
+from tessera.operators import aggregates, anomaly, relational, windows
 
 
 def test_quantiles_of_groups_with_ties_and_nulls(spark):
@@ -64,3 +64,17 @@ def test_autoencoder_does_not_depend_on_partitions(spark):
     start = anomaly.Autoencoder([5, 2, 5])
     assert math.isclose(fitted[0][1][0], start.loss_and_grad(np.vstack([x, np.repeat(x[:1], 100, axis=0)]))[0] / 400)
     assert anomaly.fit_autoencoder(rows.limit(0), [5, 2, 5], steps=3)[1] == []
+
+
+def test_interval_join_finds_each_pair_once(spark):
+    rng = np.random.default_rng(8)
+    facts = [(i, "hot" if i % 3 else None, int(d)) for i, d in enumerate(rng.integers(-60, 60, 300))]
+    anchors = [(i, ("hot", "cold", None)[i % 3], int(d)) for i, d in enumerate(rng.integers(-60, 60, 60))] + [(99, "hot", None)]
+    day = lambda c: F.date_add(F.lit("1970-01-05").cast("date"), F.col(c)).alias(c)
+    left = spark.createDataFrame(facts, "fact int, key string, fact_day int").select("fact", "key", day("fact_day"))
+    right = spark.createDataFrame(anchors, "anchor int, name string, anchor_day int").select("anchor", "name", day("anchor_day"))
+    for before, after in ((7, 7), (0, 0), (2, 30)):
+        found = relational.join_interval(left, right, "key", "name", "fact_day", "anchor_day", before, after)
+        assert found.columns == ["fact", "key", "fact_day", "anchor", "name", "anchor_day"]
+        expected = sorted((f, a) for f, k, d in facts for a, n, e in anchors if k == n and k and e is not None and -before <= d - e <= after)
+        assert sorted((r["fact"], r["anchor"]) for r in found.collect()) == expected

@@ -30,11 +30,13 @@ def test_tokens_hand_worked(spark):
     assert got[2] == [] and got[3] == []
 
 
-def test_lemmatize_with_table(spark):
-    docs = spark.createDataFrame([(1, ["cats", "dog", "runs", "cats"]), (2, ["a"])], "doc_id long, tokens array<string>")
+@pytest.mark.parametrize("most_bytes", [text.LEMMA_BYTES, 0])
+def test_lemmatize_with_small_and_large_tables(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(text, "LEMMA_BYTES", most_bytes)
+    docs = spark.createDataFrame([(1, ["cats", "dog", "runs", "cats"]), (2, ["a"]), (3, ["runs", "walks"] * 50)], "doc_id long, tokens array<string>")
     table = spark.createDataFrame([("cats", "cat"), ("runs", "running")], "token string, lemma string")
     got = {r["doc_id"]: r["lemmas"] for r in text.lemmatize(docs, table, min_length=4).collect()}
-    assert got == {1: ["running"], 2: []}
+    assert got == {1: ["running"], 2: [], 3: ["running", "walks"] * 50}
 
 
 def test_topic_model(spark, sf001):
