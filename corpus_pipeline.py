@@ -15,8 +15,8 @@ from tessera.llm.words import read_documents
 
 #: A document goes if the most likely languages of its words are less certain on average. Texts that mix languages word by word stay well above it.
 LEAST_CERTAINTY = 0.5
-#: Column with a row's number.
-ROW = "_row"
+#: Column with a row's number. Stages take a column of this name as theirs; all other names are free for further columns.
+ROW = "_corpus_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -38,10 +38,16 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or with words of no clear language; the labels in ``docs`` train the model."""
+    """Drop documents without letters or with words of no clear language; the labels in ``docs`` train the model.
+
+    Where no document is labelled, no language can be told from another, and all documents with letters stay.
+    """
     rows = numbered(docs)
-    found = language_id.identify(rows, language_id.train_on(rows), ROW)
-    unclear = (F.col("language") == language_id.UNKNOWN) | (F.col("certainty") < LEAST_CERTAINTY)
+    model = language_id.train_on(rows)
+    found = language_id.identify(rows, model, ROW)
+    unclear = F.col("n_words") == 0
+    if model.languages:
+        unclear |= F.col("certainty") < LEAST_CERTAINTY
     return rows.join(found.where(unclear).select(ROW), ROW, "left_anti").select(docs.columns)
 
 
@@ -62,9 +68,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts: live ones and copied examples by different marks."""
-    rows = numbered(docs)
-    rows = rows.join(secret_scan.scan(rows, ROW, repository_col=ROW), ROW, "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col("spans")))
+    rows, spans = numbered(docs), max(docs.columns, key=len) + "_spans"  # longer than any name in use
+    rows = rows.join(secret_scan.scan(rows, ROW, repository_col=ROW).withColumnRenamed("spans", spans), ROW, "left")
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(secret_scan.redact(F.col("text"), F.col(spans)))
     return rows.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
@@ -84,7 +90,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, each to the written result of the one before."""
-    docs = numbered(read_documents(spark, sf_dir))
+    docs = numbered(read_documents(spark, sf_dir).drop(ROW))
     for _, stage in STAGES[:-1]:
         docs = write_once(stage(spark, docs, sf_dir), "stage")
     return STAGES[-1][1](spark, docs, sf_dir)
