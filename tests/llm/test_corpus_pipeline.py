@@ -58,3 +58,17 @@ def test_texts_in_three_languages_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
     assert kept == {*range(27), 100}
+
+
+def test_corpus_without_labels_and_with_clashing_columns(spark, tmp_path):
+    # Made-up texts of random words, and a made-up credential.
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("aeioklmnrst", k=rng.randint(3, 8))) for _ in range(60)) for _ in range(20)]
+    rows = [(i, text, None, "web", len(text), 3, "mine", -1) for i, text in enumerate([*texts, "123 456", texts[0], "token=k3yOfOneOwner " + texts[1][:100]])]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, lang string, source string, n_chars bigint, _row int, spans string, {corpus_pipeline.ROW} int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r["doc_id"] for r in packed.select("doc_id").collect()} == {*range(20), 22}
+    masked = corpus_pipeline.mask_secrets(spark, docs.drop(corpus_pipeline.ROW), "")
+    assert masked.columns == docs.columns[:-1] and masked.where("spans <> 'mine' or _row <> 3").count() == 0
+    assert [r["doc_id"] for r in masked.where("text like '%[secret]%'").collect()] == [22]
