@@ -363,6 +363,45 @@ def item_similarity_top(spark: SparkSession, data_dir: str, search: str = "the",
                        "title", "shrunk", "pearson", "cosine", "jaccard", "n"))
 
 
+def liked_title_recommendations(spark: SparkSession, data_dir: str, neighbours: int = 10, k: int = 10, liked_above: int = 4) -> DataFrame:
+    """For each user, the ``k`` unrated titles that are most like the titles they liked, with the liked title behind each.
+
+    Every item has its ``neighbours`` most similar items (shrunk Pearson above 0, six decimals, ties to the lower id). A candidate's
+    score adds up its similarity to all liked items that it is a neighbour of; ``because_id`` is the most similar of them. What is
+    joined to the users grows with the catalog, not with the ratings.
+    """
+    current = cut_lineage(current_ratings(_ratings(spark, data_dir)).select("user_id", "item_id", "rating"))
+    scored = similarity.with_similarities(similarity.pair_statistics(current)).withColumn("similarity", F.round("shrunk", 6)).where("similarity > 0")
+    ends = F.array(F.struct(F.col("item_a").alias("liked_id"), F.col("item_b").alias("item_id")), F.struct(F.col("item_b").alias("liked_id"), F.col("item_a").alias("item_id")))
+    both = scored.select("similarity", F.inline(ends))
+    place = F.row_number().over(Window.partitionBy("liked_id").orderBy(F.desc("similarity"), "item_id"))
+    near = both.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
+    liked = current.where(F.col("rating") > liked_above).select("user_id", F.col("item_id").alias("liked_id"))
+    candidates = liked.join(near, "liked_id").groupBy("user_id", "item_id").agg(
+        F.round(F.sum("similarity"), 6).alias("score"), F.max(F.struct("similarity", (-F.col("liked_id")).alias("low_id"))).alias("best"))
+    unrated = candidates.join(current.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
+    top = unrated.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.join(read_table(spark, data_dir, "titles").select("item_id", "title"), "item_id", "left").select(
+        "user_id", "rank", "item_id", "title", "score", (-F.col("best.low_id")).alias("because_id"))
+
+
+LIKED_TITLE_RECOMMENDATIONS_SQL = f"""
+WITH {CURRENT_RATINGS_SQL.strip()}, {_PAIR_SCORES_SQL.strip()},
+alike AS (SELECT item_a, item_b, round(pearson * n / (n + 10.0), 6) AS s FROM scored WHERE round(pearson * n / (n + 10.0), 6) > 0),
+near AS (
+  SELECT * FROM (SELECT item_a AS liked_id, item_b AS item_id, s FROM alike UNION ALL SELECT item_b, item_a, s FROM alike)
+  QUALIFY row_number() OVER (PARTITION BY liked_id ORDER BY s DESC, item_id) <= 10),
+candidates AS (
+  SELECT user_id, near.item_id, round(sum(s), 6) AS score, arg_max(liked_id, (s, -liked_id)) AS because_id
+  FROM current_ratings r JOIN near ON r.item_id = liked_id
+  WHERE rating > 4 AND (user_id, near.item_id) NOT IN (SELECT (user_id, item_id) FROM current_ratings)
+  GROUP BY user_id, near.item_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank, item_id, title, score, because_id
+FROM candidates LEFT JOIN titles USING (item_id)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) <= 10"""
+
+
 ITEM_SIMILARITY_TOP10_SQL = f"""
 WITH {CURRENT_RATINGS_SQL.strip()}, {_PAIR_SCORES_SQL.strip()},
 both_ways AS (

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import tensors, windows
+from tessera.plans import photos
 
 
 def test_pixels_share_cells_by_area():
@@ -29,3 +30,22 @@ def test_moving_average_covers_a_long_series(spark):
         missing = i % 97 == 5
         total, weight = total * (1 - 2 / 401) + (0 if missing else i % 13 + 0.5), weight * (1 - 2 / 401) + (not missing)
         assert got[i] is None if missing else abs(got[i] - total / weight) < 1e-9
+
+
+def test_means_of_arrays_per_key(spark):
+    rng = np.random.default_rng(3)
+    rows = [(int(k), rng.integers(0, 255, 6).tolist()) for k in rng.integers(0, 3, 50)] + [(9, [1, 2, 3, 4, 5, 6])]
+    found = tensors.mean_arrays(spark.createDataFrame(rows, "label int, pixels array<int>").repartition(4), "label", "pixels").collect()
+    assert {r["label"] for r in found} == {k for k, _ in rows}
+    for r in found:
+        own = [v for k, v in rows if k == r["label"]]
+        assert r["n"] == len(own) and np.allclose(r["pixels"], np.mean(own, axis=0))
+
+
+def test_average_photo_of_every_label(spark, odd_dir):
+    found = {r["label"]: r for r in photos.label_averages(spark, odd_dir).collect()}
+    rows = [(label, r["pixels"]) for r in photos.training_set(spark, odd_dir).collect() for label in r["labels"]]
+    assert set(found) == {label for label, _ in rows}
+    for label, r in found.items():
+        own = [p for k, p in rows if k == label]
+        assert r["n_photos"] == len(own) and np.allclose(r["pixels"], np.mean(own, axis=0))

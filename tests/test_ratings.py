@@ -23,6 +23,7 @@ SQL_CASES = [
     (R.title_name_normalization, R.TITLE_NAME_NORMALIZATION_SQL),
     (R.stream_daily_counts, R.RATINGS_STREAM_DAILY_COUNTS_SQL),
     (R.genre_rating_summary, R.GENRE_RATING_SUMMARY_SQL),
+    (R.liked_title_recommendations, R.LIKED_TITLE_RECOMMENDATIONS_SQL),
 ]
 
 
