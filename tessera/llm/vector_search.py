@@ -130,11 +130,12 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5, id_col: s
 
     Equal scores go to the smaller id. A vector that is null or zero, has a null or non-finite component or another length
     than most takes no part. Equal vectors are indexed once with their smallest ids: of more copies than neighbours are wanted,
-    the others can never be among the nearest. Ids must be unique whole numbers.
+    the others can never be among the nearest. Ids are whole numbers; of rows that share one, the one with the smallest vector counts.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
     rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    rows = rows.groupBy("id").agg(F.min(F.struct("vector", "is_query")).alias("row")).select("id", "row.*")
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     schema = f"query_id bigint, rank int, {id_col} bigint, score double"
     if common is None:

@@ -31,6 +31,8 @@ def test_copies_ties_and_unusable_vectors(spark):
     rows = [(i, [1.0, 2.0]) for i in range(20)] + [(50, [2.0, 1.0]), (100, [1.0, 2.0]), (101, None), (102, [0.0, 0.0]), (103, [nan, 1.0]), (104, [None, 1.0]), (150, [1.0])]
     found = nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
     near = {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in (0, 50, 100, 150)}
+    again = nearest(spark.createDataFrame(rows + [rows[3]] * 7, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    assert again == found
     assert near == {0: [1, 2, 3, 4, 5], 50: [0, 1, 2, 3, 4], 100: [0, 1, 2, 3, 4], 150: []}
     few = spark.createDataFrame([(0, [1.0]), (1, [-1.0])], "vec_id bigint, embedding array<float>")
     assert [(r["vec_id"], r["score"]) for r in nearest(few, F.col("vec_id") == 0).collect()] == [(1, -1.0)]
