@@ -63,6 +63,21 @@ def vector_score(values: str, weights: list[float]) -> Column:
     return F.aggregate(F.zip_with(F.col(values), w, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
 
 
+def array_sum(a: str, b: str) -> Column:
+    """Sum of two array columns place by place; null past the end of the shorter one."""
+    return F.zip_with(F.col(a), F.col(b), lambda x, y: x + y)
+
+
+def array_ratio(a: str, b: str) -> Column:
+    """Quotient of two array columns place by place as doubles; null for a division by zero and past the end of the shorter one."""
+    return F.zip_with(F.col(a), F.col(b), lambda x, y: F.try_divide(x.cast("double"), y.cast("double")))
+
+
+def array_cast(values: str, kind: str) -> Column:
+    """Every place of an array column as ``kind``; what can't be cast is null."""
+    return F.transform(F.col(values), lambda x: x.try_cast(kind))
+
+
 def label_sets(text: str, n_classes: int) -> tuple[Column, Column]:
     """Space-separated class ids as a sorted distinct ``array<int>``, and a 0/1 target per class."""
     ids = F.array_sort(F.array_distinct(F.transform(F.filter(F.split(F.trim(F.col(text)), "\\s+"),

@@ -18,7 +18,7 @@ from tessera.functions.dates import day_and_offset
 from tessera.functions.hashing import hash_fraction
 from tessera.operators import aggregates, anomaly, metrics, models, windows
 from tessera.plans.common import hash_fraction_sql
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import CARD_COMPONENTS, read_table, stream_table
 from tessera.streaming import dedup_sink
 from tessera.streaming.dedup_sink import read_if_exists
@@ -175,7 +175,7 @@ def autoencoder_flags(spark: SparkSession, data_dir: str, steps: int = 150) -> D
     and flag errors strictly above the mean error; confusion counts of the flag are written next to the model."""
     rows = _autoencoder_rows(spark, data_dir)
     model = _fit_or_load(spark, data_dir, rows, steps)
-    scored = anomaly.reconstruction_error(rows.select("txn_id", "class", "x"), model).drop("x").cache()
+    scored = cut_lineage(anomaly.reconstruction_error(rows.select("txn_id", "class", "x"), model).drop("x"))
     mean = scored.agg(F.avg("error").alias("_mean"))
     out = metrics.attach_one_row(scored, mean).select("txn_id", "class", "error", (F.col("error") > F.col("_mean")).alias("flagged"))
     metrics.confusion_matrix(out.select(F.col("class").alias("label"), F.col("flagged").cast("int").alias("prediction"))) \

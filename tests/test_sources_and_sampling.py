@@ -1,4 +1,5 @@
 import os
+import struct
 import tempfile
 
 import pytest
@@ -75,3 +76,39 @@ def test_z_score_vector_score_and_label_sets(spark):
     assert [r["s"] for r in got] == [4.0, 1.5, 1.0]
     assert [r["ids"] for r in got] == [[1, 3], [], [0]]
     assert [r["t"] for r in got] == [[0, 1, 0, 1], [0, 0, 0, 0], [1, 0, 0, 0]]
+
+
+def test_arithmetic_on_arrays(spark):
+    df = spark.createDataFrame([([1, 2, 3], [4, 0], ["1", "x", None]), (None, [1], [])], "a array<int>, b array<int>, c array<string>")
+    got = df.select(sampling.array_sum("a", "b"), sampling.array_ratio("a", "b"), sampling.array_cast("c", "int")).collect()
+    assert [list(r) for r in got] == [[[5, 2, None], [0.25, None, None], [1, None, None]], [None, None, []]]
+
+
+def test_sample_and_order_by_hash_do_not_depend_on_partitions(spark):
+    df = spark.range(4000)
+    kept = sampling.sample_by_hash(df, 0.3, 5, "id")
+    assert abs(kept.count() - 1200) < 120 and kept.exceptAll(sampling.sample_by_hash(df.repartition(9), 0.3, 5, "id")).count() == 0
+    order = [r["id"] for r in sampling.shuffle_order(df, 5, "id").collect()]
+    assert order == [r["id"] for r in sampling.shuffle_order(df.repartition(9), 5, "id").collect()]
+    assert sorted(order) == list(range(4000)) != order
+
+
+def test_text_fields_vectors_and_whole_documents(spark, tmp_path):
+    (tmp_path / "fields.txt").write_text("7::4.5::note\nx::1\n")
+    rows = files.scan_text_fields(spark, str(tmp_path / "fields.txt"), "::", {"id": (0, "bigint"), "note": (2, "string"), "score": (1, "double")})
+    assert [tuple(r) for r in rows.collect()] == [(7, "note", 4.5), (None, None, 1.0)]
+    (tmp_path / "vectors.txt").write_text("1 1:0.5 3:2\n0 2:1\n")
+    vectors = files.scan_libsvm(spark, str(tmp_path / "vectors.txt"), 3).collect()
+    assert [(r["label"], r["features"].toArray().tolist()) for r in vectors] == [(1.0, [0.5, 0.0, 2.0]), (0.0, [0.0, 1.0, 0.0])]
+    (tmp_path / "texts").mkdir()
+    for name, body in (("a.txt", "one\ntwo\n"), ("b.txt", "drei")):
+        (tmp_path / "texts" / name).write_text(body)
+    assert {r["file_name"].rsplit("/", 1)[1]: r["body"] for r in files.scan_documents(spark, str(tmp_path / "texts")).collect()} == {"a.txt": "one\ntwo\n", "b.txt": "drei"}
+
+
+def test_images_are_numbered_by_their_names(spark, tmp_path):
+    header = struct.pack("<2sIHHIIiiHHIIiiII", b"BM", 62, 0, 0, 54, 40, 2, 1, 1, 24, 0, 8, 0, 0, 0, 0)
+    (tmp_path / "photo12.bmp").write_bytes(header + bytes([1, 2, 3, 4, 5, 6, 0, 0]))  # two pixels
+    (tmp_path / "photo13.bmp").write_bytes(b"no image")
+    found = files.scan_images(spark, str(tmp_path)).collect()
+    assert [(r["photo_id"], r["image"]["width"], bytes(r["image"]["data"])) for r in found] == [(12, 2, bytes([1, 2, 3, 4, 5, 6]))]
