@@ -1,4 +1,4 @@
-"""Connected components of large graphs, and tables written once in the shared folder."""
+"""Connected components of large graphs, row numbers, and tables written once in the shared folder."""
 
 from __future__ import annotations
 
@@ -14,6 +14,23 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ids_are_unique(docs: DataFrame, id_col: str) -> bool:
+    """Whether every row has an id of its own."""
+    return docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("rows")).where(F.col(id_col).isNull() | (F.col("rows") > 1)).isEmpty()
+
+
+def numbered(docs: DataFrame, row_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with a unique whole number for every row in ``row_col``, in the order of id and text, null ids last.
+
+    The table is written, so that retried tasks see the same numbers.
+    """
+    place = max(docs.columns, key=len) + "_place"  # longer than any name in use
+    order = [F.col(id_col).asc_nulls_last(), F.xxhash64(text_col), F.col(place)]
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.withColumn(place, F.monotonically_increasing_id()).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return write_once(rows.drop(place).withColumn(row_col, F.monotonically_increasing_id()), "numbered")
+
+
 #: A key with more than one of this many rows is joined by broadcast. There can be no more such keys than this.
 HOT_KEYS = 10_000
 

@@ -3,7 +3,8 @@
 Each document's signature is cut into several label sequences, one per tree. A tree is the prefix trie of its
 labels: documents that share a node agree on a prefix. ``prefix_length`` starts at full labels and shortens the
 prefix until pairs at the threshold share a node with the target probability. Documents that share a node
-are candidates; candidates that hang together are compared exactly, in blocks.
+are candidates. Candidates that hang together are compared exactly, in blocks: a small component as a whole, a large
+one node by node, so that pages of one template, which hang together by chance, aren't all compared with each other.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm.components import connected_components, write_once
+from tessera.llm.components import connected_components, ids_are_unique, numbered, write_once
 from tessera.llm.words import mix, read_documents, slices, window_hashes
 
 SHINGLE_WORDS = 5
@@ -23,7 +24,8 @@ SIMILARITY = 0.8
 TREES = 16
 DEPTH = 12
 RECALL = 0.998
-#: Documents and shingles of a block; two blocks are compared at a time.
+#: Documents and shingles of a block; two blocks are compared at a time. A component of more blocks than there are trees is
+#: compared node by node, which then sends each document to fewer places.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 20
 
 
@@ -89,7 +91,7 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i).slice(part.low, part.high - part.low) for i in (0, 2, 3, 4)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
-                ["id", "root", "copies", "blocks", "shingles"])
+                ["id", "copies", "nodes", "groups", "shingles"])
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -118,7 +120,10 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
-    """Links of one pair of blocks: per document how many it has, and the smallest document linked to it here."""
+    """Links of one pair of blocks: per document how many it has, and the smallest document linked to it here.
+
+    Documents that share nodes of several trees are linked in the first of these only.
+    """
     ids, copies, block = frame["id"].to_numpy(), frame["copies"].to_numpy(), frame["block"].to_numpy()
     size = frame["shingles"].map(len).to_numpy()
     common = _overlaps(list(frame["shingles"]))
@@ -126,6 +131,9 @@ def _compare(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
     np.fill_diagonal(linked, False)
     if frame["low"].iloc[0] != frame["high"].iloc[0]:
         linked &= block[:, None] != block[None, :]
+    if frame["tree"].iloc[0] > 0:
+        for node in np.stack(frame["nodes"]).T[:frame["tree"].iloc[0]]:
+            linked &= node[:, None] != node[None, :]
     root = np.arange(len(ids))[np.argsort(np.argsort(ids))] if len(ids) > 1 else np.zeros(1, int)
     while True:
         least = np.minimum(root, np.where(linked, root[None, :], len(ids)).min(axis=1))
@@ -136,6 +144,25 @@ def _compare(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return out[out["links"] > 0]
 
 
+def _comparisons(sets: DataFrame) -> DataFrame:
+    """Where to compare each candidate: ``first`` and up to one group for each tree, of ``key``, ``tree`` and ``blocks``.
+
+    A group is a whole component (tree -1) or one node of a large component.
+    """
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    member = sets.select(F.explode("nodes").alias("node"), "first")
+    shared = member.groupBy("node").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    components = connected_components(member.join(shared, "node").select("first", "least"), "first", "least")
+    placed = sets.select("first", "size", "nodes").join(components.select(F.col("node").alias("first"), "root"), "first")
+    placed = placed.join(placed.groupBy("root").agg(blocks), "root")
+
+    whole = placed.where(F.col("blocks") <= TREES).select("first", F.col("root").alias("key"), F.lit(-1).alias("tree"), "blocks")
+    split = placed.where(F.col("blocks") > TREES).select("first", "size", F.posexplode("nodes").alias("tree", "key"))
+    nodes = split.groupBy("key", "tree").agg(blocks, F.count(F.lit(1)).alias("members")).where("members > 1")
+    split = split.join(nodes, ["key", "tree"]).select("first", "key", "tree", "blocks")
+    return whole.union(split).groupBy("first").agg(F.collect_list(F.struct("key", "tree", "blocks")).alias("groups"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group of near duplicates and number of links of every document.
@@ -143,9 +170,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``id_col``, ``class_id`` (the smallest id reachable over links; the document's own without any),
     ``n_links`` (other documents whose shingle sets have at least ``similarity``) and ``n_copies`` (those of them
     with the very same shingles). Documents with equal shingle sets are compared once. A null text, or one without
-    words, links to nothing. Ids must be unique whole numbers; other columns of ``docs`` are ignored.
+    words, links to nothing. Ids are whole numbers. Rows that share an id, or have none, are documents of their own; a
+    class in which no row has an id has a null ``class_id``. Other columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    given = docs.select(F.col(id_col).cast("bigint").alias("given"), F.col(text_col).alias("text"))
+    unique = ids_are_unique(given, "given")
+    given = given.withColumn("id", F.col("given")) if unique else numbered(given, "id", "given")
+    texts = given.select("id", "text")
     length = prefix_length(similarity)
     signed = write_once(texts.mapInArrow(
         lambda b: _sign(b, shingle_words, TREES, length), "id bigint, set_a bigint, set_b bigint, size bigint, nodes array<bigint>"),
@@ -154,30 +185,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                 F.first("size").alias("size"), F.first("nodes").alias("nodes"))
     sets = write_once(sets, "sets")
 
-    member = sets.select(F.explode("nodes").alias("node"), "first")
-    shared = member.groupBy("node").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
-    candidates = connected_components(member.join(shared, "node").select("first", "least"), "first", "least")
-
-    grouped = sets.select("first", "copies", "size").join(candidates.withColumnRenamed("node", "first"), "first")
-    blocks = grouped.groupBy("root").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    chosen = grouped.join(blocks, "root").select(F.col("first").alias("id"), "root", "copies", "blocks")
+    chosen = _comparisons(sets).join(sets.select("first", "copies", "nodes"), "first").select(
+        F.col("first").alias("id"), "copies", "nodes", "groups")
     shingled = texts.join(chosen, "id").mapInArrow(
-        lambda b: _shingle_rows(b, shingle_words), "id bigint, root bigint, copies bigint, blocks int, shingles array<bigint>")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    paired = (shingled.withColumn("block", block)
+        lambda b: _shingle_rows(b, shingle_words),
+        "id bigint, copies bigint, nodes array<bigint>, groups array<struct<key:bigint,tree:int,blocks:int>>, shingles array<bigint>")
+    paired = (shingled.select("id", "copies", "nodes", "shingles", F.inline("groups"))
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "root", "copies", "shingles", "block", F.least("block", "other").alias("low"),
-                      F.greatest("block", "other").alias("high")))
-    found = write_once(paired.groupBy("root", "low", "high").applyInPandas(
+              .select("id", "copies", F.when(F.col("tree") > 0, F.col("nodes")).alias("nodes"), "shingles", "key", "tree", "block",
+                      F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    found = write_once(paired.groupBy("key", "tree", "low", "high").applyInPandas(
         lambda frame: _compare(frame, similarity), "id bigint, links bigint, near bigint"), "links")
 
-    group = connected_components(found, "id", "near").select(F.col("node").alias("first"), F.col("root").alias("class_id"))
+    group = connected_components(found, "id", "near").select(F.col("node").alias("first"), F.col("root").alias("class"))
     links = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     classes = sets.select("set_a", "set_b", "first", "copies").join(links, "first", "left").join(group, "first", "left")
     known = signed.select("id", "set_a", "set_b").join(classes, ["set_a", "set_b"])
-    return texts.select("id").join(known, "id", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "first", "id").alias("class_id"),
+    rows = given.select("id", "given").join(known, "id", "left").withColumn("class", F.coalesce("class", "first", "id"))
+    if unique:
+        rows = rows.withColumn("class_id", F.col("class"))
+    else:
+        rows = rows.join(given.select(F.col("id").alias("class"), F.col("given").alias("class_id")), "class")
+    return rows.select(
+        F.col("given").alias(id_col), "class_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         F.coalesce(F.col("copies") - 1, F.lit(0)).alias("n_copies"))
 
