@@ -1,8 +1,8 @@
 """Secrets in texts, and how many owners share each of them.
 
 Patterns find candidates. Candidates are hashed and counted over the corpus by distinct repository and owner: a value
-that many owners have is a copied example, one that a single owner has looks live. The counts also decide on random-looking
-strings that no pattern names: they are secrets only where they stay with their owner. Paths and names made of words do not
+that many owners or many repositories have is a copied example, one that stays with its owner looks live. The counts also
+decide on random-looking strings that no pattern names: they are secrets only where they look live. Paths and names made of words do not
 look random. Everything here is DataFrame operations.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm.components import write_once
+from tessera.llm.components import ids_are_unique, numbered, write_once
 from tessera.llm.words import read_documents
 
 #: Kind, pattern and the group that holds the value. The order breaks ties between spans with the same start.
@@ -22,8 +22,8 @@ PATTERNS: list[tuple[str, str, int]] = [
 ]
 BASE_KINDS = 3
 ASSIGN_LEAST = 6
-#: A value with more owners than this is an example that people copy.
-OWNERS_MOST = 2
+#: A value with more owners than this, or in more repositories, is an example that people copy.
+OWNERS_MOST, REPOSITORIES_MOST = 2, 20
 #: A part of a path or name, and the words and numbers in it. Random letters and digits change their kind every two or three
 #: characters, words much later: a part looks random with so many pieces of so few characters on average.
 PART, PIECE = r"[A-Za-z0-9]+", r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
@@ -92,10 +92,10 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reposi
 
     A span has ``start``, ``kind`` (position in ``PATTERNS``), ``end``, ``owners``, ``repositories`` and ``live``. Spans of the
     named patterns always stay; random-looking strings count only if they are live and lie in no other span. A null text
-    has no secrets, a null owner or repository counts as one of its own, and rows that repeat an id share their spans.
+    has no secrets, and a null owner or repository counts as one of its own. Ids must tell rows apart: see ``numbered``.
     """
     found = write_once(candidates(docs, id_col, text_col, F.col(repository_col), F.col(owner_col)), "secrets")
-    live = F.col("owners") <= OWNERS_MOST
+    live = (F.col("owners") <= OWNERS_MOST) & (F.col("repositories") <= REPOSITORIES_MOST)
     span = F.struct("start", "kind", "end", "owners", "repositories", live.alias("live"))
     spans = found.join(ownership(found), "hash").where((F.col("kind") < BASE_KINDS) | live).groupBy("id").agg(
         F.sort_array(F.collect_set(span)).alias("spans"))
@@ -124,10 +124,14 @@ def listed(spans: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, all spans, and how many of them look live."""
-    docs = read_documents(spark, data_dir)
+    """Secrets of every document: counts by kind, all spans, and how many of them look live.
+
+    Rows that share an id, or have none, are documents of their own.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "source", "text")
+    docs = docs.withColumn("row", F.col("doc_id")) if ids_are_unique(docs, "doc_id") else numbered(docs, "row")
     spans = F.coalesce("spans", F.array())
-    rows = docs.select("doc_id").join(scan(docs), "doc_id", "left")
+    rows = docs.select("doc_id", "row").join(scan(docs, "row", repository_col="row"), "row", "left")
     count = lambda test: F.size(F.filter(spans, test)).cast("bigint")
     of_kind = lambda kind: count(lambda s: s["kind"] == kind).alias(f"n_{PATTERNS[kind][0]}")
     return rows.select(
