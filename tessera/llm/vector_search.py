@@ -24,6 +24,8 @@ LEAF_ROWS = 512
 SAMPLE, FITTED = 8192, 11
 #: Share of the true neighbours within the sample that the search must find; it sets the number of leaves to visit.
 RECALL, TRIALS = 0.97, 100
+#: Queries that one task compares with a leaf; a leaf that more queries visit is sent to several tasks.
+LEAF_QUERIES = 2048
 
 
 @dataclass
@@ -158,16 +160,19 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 5, id_col: s
 
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, vector in zip(frame["key"], frame["vector"], strict=True):
-                leaves = [leaf for _, leaf in zip(range(shared.value.visits), shared.value.search(unit(vector[None])[0]))]
-                yield pd.DataFrame({"leaf": leaves, "key": key, "vector": [vector] * len(leaves)})
+            found = [[leaf for _, leaf in zip(range(shared.value.visits), shared.value.search(unit(vector[None])[0]))] for vector in frame["vector"]]
+            yield pd.DataFrame({"key": frame["key"], "leaves": found})
 
     queries = rows.where("is_query").select("id", "vector").join(distinct.select("vector", "key"), "vector").select("id", "key")
     wanted = distinct.join(queries.select("key").distinct(), "key").select("key", "vector")
-    members = distinct.select("copies", "vector").mapInPandas(place, "leaf bigint, copies array<bigint>, vector array<double>")
-    probes = wanted.mapInPandas(probe, "leaf bigint, key bigint, vector array<double>")
+    visits = write_once(wanted.mapInPandas(probe, "key bigint, leaves array<bigint>"), "visits").select("key", F.explode("leaves").alias("leaf"))
+    blocks = visits.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / LEAF_QUERIES).cast("int").alias("blocks"))
+    members = (distinct.select("copies", "vector").mapInPandas(place, "leaf bigint, copies array<bigint>, vector array<double>")
+               .join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
+    probes = visits.join(blocks, "leaf").join(wanted, "key").select(
+        "leaf", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"), "key", "vector")
     listed = "key bigint, ids array<bigint>, scores array<double>"
-    ranked = (members.groupBy("leaf").cogroup(probes.groupBy("leaf")).applyInPandas(lambda m, p: _rank(m, p, most), listed)
+    ranked = (members.groupBy("leaf", "block").cogroup(probes.groupBy("leaf", "block")).applyInPandas(lambda m, p: _rank(m, p, most), listed)
               .groupBy("key").applyInPandas(lambda found: _merge(found, most), listed))
     pairs = F.filter(F.arrays_zip("ids", "scores"), lambda x: x["ids"] != F.col("id"))
     return queries.join(ranked, "key").select(F.col("id").alias("query_id"), F.posexplode(F.slice(pairs, 1, neighbours)).alias("at", "x")).select(

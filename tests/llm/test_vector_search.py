@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.llm import vector_search
 from tessera.llm.vector_search import embedding_neighbours, nearest
 
 
@@ -26,6 +27,14 @@ def test_recall_on_unclustered_vectors(spark):
     assert len(found) == 600 and hits >= 0.93 * 600
 
 
+def test_leaves_that_many_queries_visit_are_searched_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(rng.normal(size=(1500, 8)).tolist())], "vec_id bigint, embedding array<double>")
+    whole = nearest(rows, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(vector_search, "LEAF_QUERIES", 7)
+    assert nearest(rows, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect() == whole
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     nan = float("nan")
     rows = [(i, [1.0, 2.0]) for i in range(20)] + [(50, [2.0, 1.0]), (100, [1.0, 2.0]), (101, None), (102, [0.0, 0.0]), (103, [nan, 1.0]), (104, [None, 1.0]), (150, [1.0])]
