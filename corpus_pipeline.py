@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.llm import language_id, packing, passage_dedup, secret_scan, shingle_join
+from tessera.llm import components, language_id, packing, passage_dedup, secret_scan, shingle_join
 from tessera.llm.byte_bpe import vocabulary_text
 from tessera.llm.components import write_once
 from tessera.llm.words import read_documents
@@ -22,19 +22,13 @@ ROW = "_corpus_row"
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique number in ``ROW`` that follows the order of ``doc_id``; unchanged if it has one.
 
-    Unique ids are numbers already. Otherwise rows are numbered in the order of id and text, null ids first, and written, so
-    that retried tasks see the same numbers.
+    Unique ids are numbers already. Otherwise rows are numbered, those without an id last.
     """
     if ROW in docs.columns:
         return docs
-    unusable = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id is null or rows > 1")
-    if unusable.isEmpty():
+    if components.ids_are_unique(docs, "doc_id"):
         return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
-    order = ["doc_id", "_text", "_place"]
-    placed = docs.withColumns({"_text": F.xxhash64("text"), "_place": F.monotonically_increasing_id()})
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = placed.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("_text", "_place")
-    return write_once(rows.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    return components.numbered(docs, ROW)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
