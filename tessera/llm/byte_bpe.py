@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +22,10 @@ from tessera.llm.words import read_documents
 
 #: How the vocabulary's training split texts before merging, as its tokenizer file states it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Contractions that the pattern splits off.
+CONTRACTIONS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
+#: Whether a character is white space to the pattern, up to the last such character and one beyond.
+WHITE = np.array([chr(c).isspace() and not 0x1C <= c <= 0x1F for c in range(0x3002)])
 #: Distinct fragments that a worker remembers; beyond it the memory starts anew.
 REMEMBERED = 400_000
 VOCABULARY = "byte_bpe_50k.json"
@@ -51,23 +54,28 @@ class ByteBpe:
             self.tokens[i] = token
         self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int64)
         self.joined = np.zeros((256, 256), dtype=bool)
-        for token in self.tokens:
+        for token in [*self.tokens, *CONTRACTIONS]:
             self.joined[list(token[:-1]), list(token[1:])] = True
-        self.fragments = re.compile(self._fragment_pattern()).findall
+        self.joined[:, ord("'")] = True  # after other marks an apostrophe starts no contraction, at the start of a fragment it does
         self.known: dict[str, bytes] = {}
 
-    def _fragment_pattern(self) -> str:
-        """Matches from one certain boundary to the next.
+    def fragments(self, text: str) -> list[str]:
+        """The text from one certain boundary to the next, so that each part splits and merges on its own as in the text.
 
-        Texts are cut before ASCII white space only: there a fragment splits into the same pieces on its own as in its
-        text. Merges over such a place happen inside runs of white space alone, so it stays uncut where some token holds
-        the last byte of a white-space character and then this one.
+        Boundaries lie before white space, and between characters whose neighbouring bytes no token holds. Runs of white
+        space lend their last character to what follows, so they aren't cut from it.
         """
-        cut = " \n\t\r\v\f"
-        white = [c for c in map(chr, range(0x3001)) if c.isspace()]
-        tied = "|".join(f"(?<={re.escape(a)}){re.escape(b)}" for a in white for b in cut if self.joined[a.encode()[-1], ord(b)])
-        plain = f"[^{cut}]*"
-        return f"(?s:.{plain}(?:(?:{tied}){plain})*)" if tied else f"(?s:.{plain})"
+        points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+        white = WHITE[np.minimum(points, len(WHITE) - 1)]
+        first, last = points, points
+        if not text.isascii():
+            first = np.select([points < 0x80, points < 0x800, points < 0x10000],
+                              [points, 0xC0 | points >> 6, 0xE0 | points >> 12], 0xF0 | points >> 18)
+            last = np.where(points < 0x80, points, 0x80 | points & 0x3F)
+        apart = ~self.joined[last[:-1], first[1:]]
+        cuts = np.flatnonzero(np.where(white[1:], apart | ~white[:-1], apart & ~white[:-1])) + 1
+        ends = [*cuts.tolist(), len(text)]
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
 
     def _remember(self, fragment: str) -> bytes:
         ids = np.array(self.core.encode(fragment, allowed_special=self.special), dtype="<i4").tobytes()

@@ -27,6 +27,18 @@ def test_byte_ids_match_the_tokenizer(text):
     assert codec.decode(np.array(ids, dtype=int)) == BYTE_TOKENIZER.decode(ids, skip_special_tokens=False) == text
 
 
+def test_texts_without_white_space_are_cut_where_no_token_joins_two_characters():
+    codec = byte_bpe.shared_codec(BYTES)
+    text = "wordЖ中文ßqz😀,end" * 50
+    parts = codec.fragments(text)
+    assert "".join(parts) == text and len(parts) > 100
+    tokens = Tokenizer.from_str(BYTES).get_vocab()
+    symbols = {b: c for c, b in byte_bpe.byte_symbols().items()}
+    pairs = {symbols[left.encode()[-1]] + symbols[right.encode()[0]] for left, right in zip(parts, parts[1:])}
+    assert not any(pair in token for pair in pairs for token in tokens)
+    assert codec.encode(text).tolist() == BYTE_TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=1500, deadline=None)
 @given(TEXTS)
 def test_word_ids_match_the_tokenizer(text):
