@@ -21,6 +21,8 @@ from tessera.llm.words import read_documents
 UNKNOWN = "und"
 #: Training takes at most this many labelled documents of each language, and of each at most so many extracts of so many characters.
 DOCS_PER_LANGUAGE, EXTRACTS, EXTRACT_CHARS = 400, 6, 1000
+#: Texts ranked for each one chosen: more than one, as their number is estimated.
+SPARE = 1.5
 BUCKETS = 1 << 17
 #: A word enters the lexicon once training has it so often.
 LEXICON_LEAST = 3
@@ -174,14 +176,17 @@ def train_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang
     """Train on a bounded sample of labelled rows: ``DOCS_PER_LANGUAGE`` of each language, chosen by their texts' hash,
     and extracts of long ones.
 
-    The choice moves hashes alone; their number bounds what is broadcast and what reaches the driver. Copies count once.
+    Copies count once. The number of texts of each language tells below which hash enough of them lie, so that only these few
+    are ranked, whatever the size of the corpus.
     """
     usable = labelled.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.xxhash64(text_col).alias("order"))
+    share = usable.groupBy("label").agg((SPARE * DOCS_PER_LANGUAGE / F.approx_count_distinct("order", 0.02)).alias("share"))
+    # One number for each language, of which the model holds a whole column of weights.
+    few = usable.join(F.broadcast(share), "label").where(F.col("order") / 2.0 ** 64 + 0.5 <= F.col("share"))
+    few = few.groupBy("label", "order").agg(F.first(extracts(F.col("text"), F.col("order"))).alias("text"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("order"))
-    chosen = usable.select("label", "order").distinct().withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE)
-    rows = usable.join(F.broadcast(chosen.drop("place")), ["label", "order"]).withColumn("text", extracts(F.col("text"), F.col("order")))
-    rows = rows.dropDuplicates(["label", "order"]).toPandas()
+    rows = few.withColumn("place", place).where(F.col("place") <= DOCS_PER_LANGUAGE).toPandas()
     rows = rows.sort_values(["label", "order"])
     return train(list(rows["text"]), list(rows["label"]))
 

@@ -62,3 +62,16 @@ def test_a_language_with_long_documents_only_is_learned(spark):
     assert {r["doc_id"]: r["language"] for r in li.identify(docs, model).collect()} == {r["doc_id"]: r["lang"] for r in docs.collect()}
     longest = docs.select(F.max(F.length(li.extracts(F.col("text"), F.col("doc_id"))))).first()[0]
     assert longest < li.EXTRACTS * (li.EXTRACT_CHARS + 1)
+
+
+def test_training_takes_the_texts_with_least_hashes_of_each_language(spark, monkeypatch):
+    # Made-up words of two languages; one has far more texts than training takes, and copies of one of them.
+    monkeypatch.setattr(li, "DOCS_PER_LANGUAGE", 100)
+    taken = {}
+    monkeypatch.setattr(li, "train", lambda texts, labels: taken.update(texts=texts, labels=labels))
+    rows = [(f"kala vala {i}", "aa") for i in range(3000)] + [("kala vala 7", "aa")] * 2000 + [(f"pfalz {i}", "bb") for i in range(30)]
+    docs = spark.createDataFrame([*rows, (None, "aa"), ("", "bb"), ("kala", None)], "text string, lang string")
+    li.train_on(docs)
+    order = docs.where("lang = 'aa' and text <> ''").distinct().orderBy(F.xxhash64("text")).limit(100)
+    assert [t for t, k in zip(taken["texts"], taken["labels"]) if k == "aa"] == [r["text"] for r in order.collect()]
+    assert taken["labels"].count("bb") == 30
