@@ -27,7 +27,9 @@ CONTRACTIONS = [b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"]
 #: Whether a character is white space to the pattern, up to the last such character and one beyond.
 WHITE = np.array([chr(c).isspace() and not 0x1C <= c <= 0x1F for c in range(0x3002)])
 #: Distinct fragments that a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Characters searched for boundaries at a time, which bounds the scratch arrays for texts of any length.
+STRETCH = 1 << 14
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -59,11 +61,11 @@ class ByteBpe:
         self.joined[:, ord("'")] = True  # after other marks an apostrophe starts no contraction, at the start of a fragment it does
         self.known: dict[str, bytes] = {}
 
-    def fragments(self, text: str) -> list[str]:
-        """The text from one certain boundary to the next, so that each part splits and merges on its own as in the text.
+    def _boundaries(self, text: str) -> np.ndarray:
+        """Certain boundaries inside a text: each part splits and merges on its own as in the text.
 
-        Boundaries lie before white space, and between characters whose neighbouring bytes no token holds. Runs of white
-        space lend their last character to what follows, so they aren't cut from it.
+        They lie before white space, and between characters whose neighbouring bytes no token holds. Runs of white space
+        lend their last character to what follows, so they aren't cut from it.
         """
         points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
         white = WHITE[np.minimum(points, len(WHITE) - 1)]
@@ -73,8 +75,12 @@ class ByteBpe:
                               [points, 0xC0 | points >> 6, 0xE0 | points >> 12], 0xF0 | points >> 18)
             last = np.where(points < 0x80, points, 0x80 | points & 0x3F)
         apart = ~self.joined[last[:-1], first[1:]]
-        cuts = np.flatnonzero(np.where(white[1:], apart | ~white[:-1], apart & ~white[:-1])) + 1
-        ends = [*cuts.tolist(), len(text)]
+        return np.flatnonzero(np.where(white[1:], apart | ~white[:-1], apart & ~white[:-1])) + 1
+
+    def fragments(self, text: str) -> list[str]:
+        """The text in parts, from one certain boundary to the next."""
+        ends = [at + cut for at in range(0, len(text), STRETCH) for cut in self._boundaries(text[at:at + STRETCH + 1]).tolist()]
+        ends.append(len(text))
         return [text[a:b] for a, b in zip([0, *ends], ends)]
 
     def _remember(self, fragment: str) -> bytes:

@@ -27,6 +27,16 @@ def test_byte_ids_match_the_tokenizer(text):
     assert codec.decode(np.array(ids, dtype=int)) == BYTE_TOKENIZER.decode(ids, skip_special_tokens=False) == text
 
 
+@settings(max_examples=300, deadline=None)
+@given(TEXTS, st.integers(1, 5))
+def test_boundaries_do_not_depend_on_the_stretch(text, stretch):
+    codec = byte_bpe.shared_codec(BYTES)
+    whole = codec.fragments(text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(byte_bpe, "STRETCH", stretch)
+        assert codec.fragments(text) == whole
+
+
 def test_texts_without_white_space_are_cut_where_no_token_joins_two_characters():
     codec = byte_bpe.shared_codec(BYTES)
     text = "wordЖ中文ßqz😀,end" * 50
