@@ -41,13 +41,17 @@ def feature_stages(numeric: list[str], categorical: list[str], one_hot: bool, sc
 
 
 def cross_validate(pipeline: Pipeline, grid, evaluator, train: DataFrame, folds: int = 3, seed: int = 42,
-                   parallelism: int = 4) -> CrossValidatorModel:
-    """k-fold cross-validation over ``grid``; the training frame is cached for the duration of the fits."""
+                   parallelism: int = 4, rows_per_task: int = 10_000) -> CrossValidatorModel:
+    """k-fold cross-validation over ``grid``; the training frame is cached for the duration of the fits.
+
+    Fits run hundreds of short jobs, so a small training set is merged into tasks of about ``rows_per_task`` rows. Give a
+    smaller number for very wide rows.
+    """
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         seed=seed, parallelism=parallelism)
     train = train.cache()
     try:
-        return cv.fit(train)
+        return cv.fit(train.coalesce(1 + train.count() // rows_per_task))
     finally:
         train.unpersist()
 

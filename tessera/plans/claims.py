@@ -8,7 +8,7 @@ indexed over train and test together, and a hash split (75% train) on the claim
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -25,6 +25,8 @@ from tessera.sources.tables import CLAIM_CATEGORIES, CLAIM_NUMERICS, SCHEMAS, re
 # High-cardinality categorical columns left out of the model features.
 EXCLUDED_CATEGORIES = ["cat109", "cat110", "cat112", "cat113", "cat116"]
 MODEL_CATEGORIES = [c for c in CLAIM_CATEGORIES if c not in EXCLUDED_CATEGORIES]
+# Numbers of bins that the boosted trees choose from.
+GBT_BINS = [5, 7, 9]
 
 
 def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +47,13 @@ def _tree_assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=CLAIM_NUMERICS + [f"{c}__idx" for c in MODEL_CATEGORIES], outputCol="features")
 
 
+def _levels(prepared: DataFrame) -> dict[str, int]:
+    """Levels of every indexed category, with one for unseen values."""
+    return {c: len(prepared.schema[f"{c}__idx"].metadata["ml_attr"].get("vals", [])) + 1 for c in MODEL_CATEGORIES}
+
+
 def _max_bins(prepared: DataFrame, wanted: int) -> int:
-    meta = prepared.schema
-    levels = [len(meta[f"{c}__idx"].metadata["ml_attr"].get("vals", [])) + 1 for c in MODEL_CATEGORIES]
-    return max(wanted, max(levels))
+    return max(wanted, *_levels(prepared).values())
 
 
 def _export(spark: SparkSession, data_dir: str, name: str, model, prepared: DataFrame, single_file: bool) -> DataFrame:
@@ -88,17 +93,26 @@ def severity_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def _few_bins_encoder(prepared: DataFrame) -> Pipeline:
+    """Features for trees with few bins: a category with more levels than ``GBT_BINS`` allow becomes one 0/1 feature a level."""
+    many = [c for c, n in _levels(prepared).items() if n > min(GBT_BINS)]
+    encode = OneHotEncoder(inputCols=[f"{c}__idx" for c in many], outputCols=[f"{c}__levels" for c in many])
+    few = [f"{c}__idx" for c in MODEL_CATEGORIES if c not in many]
+    join = VectorAssembler(inputCols=CLAIM_NUMERICS + few + encode.getOutputCols(), outputCol="features")
+    return Pipeline(stages=[encode, join] if many else [join])
+
+
 def severity_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees (10 rounds, depth 10), bins picked from {5, 7, 9} by 3-fold CV
-    (each raised to the largest category count); scored rows go to one CSV file with a header."""
+    """Gradient-boosted trees (10 rounds, depth 10), bins picked from {5, 7, 9} by 3-fold CV; scored rows go to one
+    CSV file with a header. Claims are encoded once, before the folds, and the saved model holds the encoding too."""
     prepared = prepared_claims(spark, data_dir)
+    encoding = _few_bins_encoder(prepared).fit(prepared)
+    train = encoding.transform(prepared.where("is_train")).select("label", "features")
     # Leaves of at least 50 claims keep depth-10 trees from fitting the heavy tail of the loss to single claims.
     gbt = GBTRegressor(maxIter=10, maxDepth=10, minInstancesPerNode=50, seed=42)
-    bins = sorted({_max_bins(prepared, b) for b in (5, 7, 9)})
-    pipe = Pipeline(stages=[_tree_assembler(), gbt])
-    grid = ParamGridBuilder().addGrid(gbt.maxBins, bins).build()
-    best = models.cross_validate(pipe, grid, RegressionEvaluator(metricName="rmse"), prepared.where("is_train")).bestModel
-    return _export(spark, data_dir, "claims_gbt", best, prepared, single_file=True)
+    grid = ParamGridBuilder().addGrid(gbt.maxBins, GBT_BINS).build()
+    best = models.cross_validate(Pipeline(stages=[gbt]), grid, RegressionEvaluator(metricName="rmse"), train).bestModel
+    return _export(spark, data_dir, "claims_gbt", PipelineModel(encoding.stages + best.stages), prepared, single_file=True)
 
 
 def _importances(spark: SparkSession, model, prepared: DataFrame) -> DataFrame:

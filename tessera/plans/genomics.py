@@ -92,7 +92,7 @@ def population_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = Pipeline(stages=[indexer, rf, to_pop])
     grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [5]).build()
     cv = models.cross_validate(pipe, grid, MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
-                               m.where("is_train"))
+                               m.where("is_train"), rows_per_task=1)  # a row holds all variants
     base = work_path(spark, "models", "population_forest", source=data_dir)
     model = models.save_and_reload(cv.bestModel, base + "/model")
     out = model.transform(m.where(~F.col("is_train"))).select("sample_id", "pop", "predicted")

@@ -80,3 +80,11 @@ def test_sampled_shapley_values_are_exact_for_a_linear_model(spark):
     for r in values:
         x = r["id"] if r["feature"] == "a" else r["id"] ** 2 % 7
         assert abs(r["phi"] - (3 if r["feature"] == "a" else -2) * (x - 0.5)) < 1e-6
+
+
+def test_boosted_trees_choose_between_bins_that_all_fit_their_categories(spark, sf001):
+    prepared = K.prepared_claims(spark, sf001)
+    encoded = K._few_bins_encoder(prepared).fit(prepared).transform(prepared)
+    attributes = encoded.schema["features"].metadata["ml_attr"]["attrs"]
+    assert attributes["nominal"] and all(len(a["vals"]) <= min(K.GBT_BINS) for a in attributes["nominal"])
+    assert encoded.where("features is null").count() == 0 and encoded.count() == prepared.count()
