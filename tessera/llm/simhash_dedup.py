@@ -63,10 +63,19 @@ def _segment_entries(low: int, width: int) -> list[Column]:
                                F.shiftrightunsigned(value, low + i).bitwiseAND(1).alias("side")) for i in range(width)]
 
 
+def _meeting(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Entries in buckets with fingerprints on two sides, with the ``size`` of their bucket.
+
+    Each fingerprint has dozens of entries, which Spark's estimate from the size of the file leaves out. Without the hint it
+    would take all of them for a small table and broadcast it.
+    """
+    sizes = entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"), F.min("side").alias("a"), F.max("side").alias("b")).where("a < b")
+    return entries.join(sizes.select(*keys, "size").hint("merge"), keys)
+
+
 def _shared(entries: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Entries in buckets with fingerprints on two sides: those of small buckets, and those of large ones."""
-    sizes = entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"), F.min("side").alias("a"), F.max("side").alias("b")).where("a < b")
-    met = write_once(entries.join(sizes.select(*keys, "size"), keys), "buckets")
+    met = write_once(_meeting(entries, keys), "buckets")
     return met.where(F.col("size") <= BUCKET), met.where(F.col("size") > BUCKET)
 
 

@@ -57,3 +57,11 @@ def test_links_of_fingerprints_in_small_and_large_buckets(spark, monkeypatch):
         monkeypatch.setattr(simhash_dedup, "BUCKET", bucket)
         found = [(at[r["print"]], at[r["root"]]) for r in linked_fingerprints(rows).collect()]
         assert smallest_reachable(len(prints), found) == smallest_reachable(len(prints), links)
+
+
+def test_index_entries_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("print")).write.parquet(f"{tmp_path}/prints")
+    prints = spark.read.parquet(f"{tmp_path}/prints")
+    entries = prints.select("print", F.inline(F.array(*simhash_dedup._segment_entries(0, 32))))
+    plan = simhash_dedup._meeting(entries, ["place", "rest"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
