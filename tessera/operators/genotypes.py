@@ -39,6 +39,15 @@ def complete_variants(counts: DataFrame) -> DataFrame:
     return attach_one_row(per, n_called).where(F.col("n_samples") == F.col("_total")).drop("_total")
 
 
+def _called_at(counts: DataFrame, variants: DataFrame) -> DataFrame:
+    """Counts at the given variants, with the columns of ``variants``.
+
+    Calls take hardly a byte each in a file, so Spark may take all of them for a small table and broadcast it. The hint
+    makes it look variants up in each part of the calls instead.
+    """
+    return counts.join(variants.hint("shuffle_hash"), "variant")
+
+
 def genotype_matrix(counts: DataFrame, complete: DataFrame, contig_order: list[str]) -> DataFrame:
     """One row per sample: alt counts over the complete variants in (contig text, start, end) order.
 
@@ -48,8 +57,7 @@ def genotype_matrix(counts: DataFrame, complete: DataFrame, contig_order: list[s
     rank = F.array_position(F.array(*[F.lit(c) for c in contig_order]), F.col("contig")).cast("double")
     keyed = complete.select("variant", "end_pos", (rank * F.lit(1e10) + F.col("start_pos").cast("double")).alias("_key"))
     indexed = windows.index_rows(keyed, ["_key", "end_pos"], "vidx").select("variant", "vidx")
-    cells = counts.join(indexed, "variant")
-    return cells.groupBy("sample_id").agg(
+    return _called_at(counts, indexed).groupBy("sample_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("vidx", "alt_count"))), lambda s: s["alt_count"]).alias("counts"))
 
 

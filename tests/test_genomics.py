@@ -115,3 +115,12 @@ def test_allele_frequencies_by_hand(spark, tmp_path):
     found = sorted(map(tuple, G.population_allele_frequencies(spark, str(tmp_path)).collect()))
     assert found == [("1", 4, 5, "A", "C", "P", 2, 6, 4, 4 / 6), ("1", 4, 5, "A", "C", "Q", 1, 0, 0, None), ("1", 4, 5, "A", "G", "P", 2, 4, 1, 0.25),
                      ("1", 4, 5, "A", "G", "Q", 1, 0, 0, None), ("1", 8, 9, "A", "T", "P", 2, 0, 0, None), ("1", 8, 9, "A", "T", "Q", 1, 2, 0, 0.0)]
+
+
+def test_calls_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).select((F.col("id") % 10).cast("string").alias("variant"), F.lit(1).alias("alt_count")).write.parquet(f"{tmp_path}/counts")
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    found = genotypes._called_at(counts, counts.select("variant").distinct())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Broadcast" not in plan
+    assert found.count() == 1000
