@@ -100,7 +100,7 @@ def principal_coordinates(counts: DataFrame, complete: DataFrame, components: in
     variance that it holds grows by less than ``tolerance``. What reaches the driver is samples x directions numbers,
     however many variants there are. The places are true projections on orthogonal directions of length 1 at every pass.
     """
-    rows = counts.join(complete.select("variant"), "variant").groupBy("variant").agg(
+    rows = _called_at(counts, complete.select("variant")).groupBy("variant").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("sample_id", "alt_count"))), lambda s: s["alt_count"]).alias("row"))
     rows = cut_lineage(rows.select("row"))
     samples = sorted(r[0] for r in counts.select("sample_id").distinct().collect())
