@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import models
 from tessera.plans import claims as K
 from tessera.plans.common import hash_fraction_sql
 from tests.oracle import assert_matches, duck_rows
@@ -88,3 +89,7 @@ def test_boosted_trees_choose_between_bins_that_all_fit_their_categories(spark,
     attributes = encoded.schema["features"].metadata["ml_attr"]["attrs"]
     assert attributes["nominal"] and all(len(a["vals"]) <= min(K.GBT_BINS) for a in attributes["nominal"])
     assert encoded.where("features is null").count() == 0 and encoded.count() == prepared.count()
+
+
+def test_large_fits_run_in_no_more_tasks_than_cores():
+    assert [models.training_tasks(n, 10_000, 12) for n in (0, 45_000, 450_000, 2_700_000, 10_000_000)] == [1, 5, 12, 14, 51]
