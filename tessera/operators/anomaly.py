@@ -7,6 +7,7 @@ Rows are dealt into shards by their values. In every Spark job each shard takes
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tessera.session import cut_lineage
 
 
+#: Rows whose activations are held at a time.
+PIECE = 16_384
+
+
 class Autoencoder:
     """Layer widths ``[d, h1, ..., d]``; tanh hidden layers and a linear output layer."""
 
@@ -62,6 +67,10 @@ class Autoencoder:
 
     def loss_and_grad(self, x: np.ndarray, times: np.ndarray | float = 1.0) -> tuple[float, np.ndarray]:
         """Sum over rows of the per-row mean squared reconstruction error, and its gradient; each row counts ``times`` times."""
+        if len(x) > PIECE:
+            times = np.broadcast_to(times, len(x))
+            pieces = [self.loss_and_grad(x[i:i + PIECE], times[i:i + PIECE]) for i in range(0, len(x), PIECE)]
+            return sum(loss for loss, _ in pieces), sum(gradient for _, gradient in pieces)
         acts = self.forward(x)
         d = x.shape[1]
         diff = acts[-1] - x
@@ -115,9 +124,12 @@ def _train_shards(rows: DataFrame, widths: list[int], state: Adam, steps: int, r
     done = len(state.losses)
 
     def train(batches):
-        parts = [pdf for pdf in batches if len(pdf)]
-        for _, shard in pd.concat(parts).groupby("shard") if parts else ():
-            x, times = _matrix(shard["x"]), shard["times"].to_numpy(float)
+        parts = defaultdict(list)  # plain numbers, which take a fraction of the memory of a frame of arrays
+        for pdf in batches:
+            for number, shard in pdf.groupby("shard"):
+                parts[number].append((_matrix(shard["x"]), shard["times"].to_numpy(float)))
+        for number in sorted(parts):
+            x, times = map(np.concatenate, zip(*parts.pop(number)))
             model, own = Autoencoder(widths), Adam(state.weights, state.mean, state.square, list(state.losses))
             for _ in range(steps):
                 model.set_flat(own.weights)

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -108,3 +109,15 @@ def test_stream_scores_survive_a_restart(spark, sf0001, tmp_path):
     assert got.count() == rows.where("time_s > 86400 and amount is not null").select("txn_id").distinct().count()
     far = got.alias("a").join(once.alias("b"), "txn_id").where("abs(a.error - b.error) > 1e-6 or a.class <> b.class")
     assert once.count() == got.count() and far.count() == 0
+
+
+def test_gradient_of_many_rows_takes_little_memory():
+    x = np.random.default_rng(4).normal(size=(200_000, 30))
+    model = anomaly.Autoencoder([30, 10, 2, 10, 30])
+    tracemalloc.start()
+    loss, gradient = model.loss_and_grad(x, np.full(len(x), 2.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    halves = [model.loss_and_grad(part) for part in np.array_split(x, 20)]
+    assert peak < x.nbytes
+    assert np.isclose(loss, 2 * sum(h[0] for h in halves)) and np.allclose(gradient, 2 * sum(h[1] for h in halves))
