@@ -1,6 +1,7 @@
 """Photo operators on small made-up images and inputs, some of them missing."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.operators import tensors, windows
@@ -49,3 +50,10 @@ def test_average_photo_of_every_label(spark, odd_dir):
     for label, r in found.items():
         own = [p for k, p in rows if k == label]
         assert r["n_photos"] == len(own) and np.allclose(r["pixels"], np.mean(own, axis=0))
+
+
+def test_long_arrays_are_unpacked_in_small_parts(spark):
+    parts = list(tensors._slices([pa.RecordBatch.from_pydict({"x": list(range(n))}) for n in (0, 600, 1)]))
+    assert [x for part in parts for x in part["x"].to_pylist()] == [*range(600), 0] and max(map(len, parts)) <= 256
+    photos = spark.range(600, numPartitions=1).select("id", F.lit(1).alias("height"), F.lit(1).alias("width"), F.unhex(F.lpad(F.hex("id"), 6, "0")).alias("pixels"))
+    assert {r["id"]: r["pixels"] for r in tensors.colour_pixels(photos, 1).collect()} == {i: [0, i >> 8, i & 255] for i in range(600)}
