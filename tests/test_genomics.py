@@ -124,3 +124,16 @@ def test_calls_are_not_broadcast(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Broadcast" not in plan
     assert found.count() == 1000
+
+
+def test_forest_learns_from_a_matrix_that_is_made_once(spark, sf001, monkeypatch):
+    seen = []
+
+    def stop(pipeline, grid, evaluator, train, **_):
+        seen.append(train._jdf.queryExecution().executedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(G.models, "cross_validate", stop)
+    with pytest.raises(InterruptedError):
+        G.population_forest(spark, sf001)
+    assert "genotype_calls" not in seen[0]  # fits and scoring don't go back to the calls
