@@ -91,3 +91,13 @@ def test_split_row_number_equals_plain_row_number(spark, sf001):
 
 def test_holdout_with_split_users_matches_sql(spark, sf001):
     assert_matches(R.holdout_per_user(spark, sf001), R.RATINGS_HOLDOUT_PER_USER_SQL, sf001)
+
+
+def test_pairs_are_shuffled_only_to_add_them_up(spark):
+    from tessera.operators import similarity
+    df = spark.createDataFrame([(u, i, 1 + (u + i) % 5) for u in range(4) for i in range(5)], "user_id bigint, item_id bigint, rating int")
+    found = similarity.pair_statistics(df.where("user_id > 0 or item_id < 3"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Aggregate")  # nothing is joined to the pairs afterwards
+    rows = {(r["item_a"], r["item_b"]): (r["n"], r["na"], r["nb"]) for r in found.collect()}
+    assert len(rows) == 10 and rows[0, 1] == (4, 4, 4) and rows[2, 3] == (3, 4, 3) and rows[3, 4] == (3, 3, 3)
