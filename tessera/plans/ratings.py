@@ -16,7 +16,7 @@ from tessera.functions.hashing import hash_fraction
 from tessera.functions.text import normalize_name
 from tessera.operators import aggregates, metrics, relational, similarity, windows
 from tessera.plans.common import CURRENT_RATINGS_SQL, current_ratings, hash_fraction_sql, valid_rating
-from tessera.session import cut_lineage, work_path
+from tessera.session import cut_lineage, fresh_path, work_path
 from tessera.sources.tables import read_table
 from tessera.streaming import dedup_sink, merge_table
 
@@ -375,11 +375,22 @@ def liked_title_recommendations(spark: SparkSession, data_dir: str, neighbours:
     ends = F.array(F.struct(F.col("item_a").alias("liked_id"), F.col("item_b").alias("item_id")), F.struct(F.col("item_b").alias("liked_id"), F.col("item_a").alias("item_id")))
     both = scored.select("similarity", F.inline(ends))
     place = F.row_number().over(Window.partitionBy("liked_id").orderBy(F.desc("similarity"), "item_id"))
-    near = both.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
-    liked = current.where(F.col("rating") > liked_above).select("user_id", F.col("item_id").alias("liked_id"))
-    candidates = liked.join(near, "liked_id").groupBy("user_id", "item_id").agg(
-        F.round(F.sum("similarity"), 6).alias("score"), F.max(F.struct("similarity", (-F.col("liked_id")).alias("low_id"))).alias("best"))
-    unrated = candidates.join(current.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    near = both.withColumn("place", place).where(F.col("place") <= neighbours).groupBy("liked_id").agg(
+        F.collect_list(F.struct("item_id", "similarity")).alias("near"))
+    # Written, so that Spark knows how small the table is and leaves the users' rows where they are.
+    near_path = fresh_path(spark, "item_neighbours")
+    near.write.parquet(near_path)
+    near = spark.read.schema(near.schema).parquet(near_path)
+    # Users are dealt out once, by their ratings. Rated items go along with the candidates and cross them out.
+    by_user = current.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    rated = F.array(F.struct("item_id", F.lit(None).cast("double").alias("similarity")))
+    found = by_user.join(near, (F.col("item_id") == F.col("liked_id")) & (F.col("rating") > liked_above), "left").select(
+        "user_id", F.col("item_id").alias("from_id"), F.inline(F.concat(rated, F.coalesce("near", F.array()))))
+    is_near = F.col("similarity").isNotNull()
+    candidates = found.groupBy("user_id", "item_id").agg(
+        F.round(F.sum("similarity"), 6).alias("score"), F.max(F.when(is_near, F.struct("similarity", (-F.col("from_id")).alias("low_id")))).alias("best"),
+        F.count_if(~is_near & F.col("user_id").isNotNull()).alias("n_rated"))
+    unrated = candidates.where(F.col("best").isNotNull() & (F.col("n_rated") == 0))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
     top = unrated.withColumn("rank", rank).where(F.col("rank") <= k)
     return top.join(read_table(spark, data_dir, "titles").select("item_id", "title"), "item_id", "left").select(

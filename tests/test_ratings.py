@@ -101,3 +101,8 @@ def test_pairs_are_shuffled_only_to_add_them_up(spark):
     assert plan.startswith("Aggregate")  # nothing is joined to the pairs afterwards
     rows = {(r["item_a"], r["item_b"]): (r["n"], r["na"], r["nb"]) for r in found.collect()}
     assert len(rows) == 10 and rows[0, 1] == (4, 4, 4) and rows[2, 3] == (3, 4, 3) and rows[3, 4] == (3, 3, 3)
+
+
+def test_recommendations_deal_users_out_once(spark, sf0001):
+    plan = R.liked_title_recommendations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
