@@ -1,8 +1,10 @@
+import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import Window, functions as F
 
 from tessera.functions.hashing import hash_fraction
+from tessera.operators import similarity
 from tessera.plans import ratings as R
 from tessera.plans.common import current_ratings
 from tessera.session import work_path
@@ -33,6 +35,19 @@ def test_als_recommendations(spark, sf001):
     assert pred.join(again, ["u", "i"]).where(F.abs(F.col("prediction") - F.col("p2")) > 1e-6).count() == 0
 
 
+@pytest.mark.parametrize("k,right_rows", [(4, 1000), (4, 20), (90, 1000)])
+def test_greatest_products_match_brute_force(spark, k, right_rows):
+    rng = np.random.default_rng(3)
+    left, right = rng.integers(-5, 6, (50, 4)), rng.integers(-5, 6, (70, 4))  # whole numbers, so that many scores are equal
+    frame = lambda rows: spark.createDataFrame([(1 << 40 | i, row) for i, row in enumerate(rows.astype(float).tolist())], "id bigint, features array<float>")
+    found = {}
+    for r in similarity.greatest_products(frame(left), frame(right), k, right_rows).orderBy("id", "rank").collect():
+        found.setdefault(r["id"], []).append((r["rank"], r["score"]))
+        assert r["score"] == left[r["id"] - (1 << 40)] @ right[r["other_id"] - (1 << 40)]
+    best = -np.sort(-(left @ right.T), axis=1)[:, :k]
+    assert found == {1 << 40 | i: list(enumerate(row.tolist(), 1)) for i, row in enumerate(best)}
+
+
 def _holdout(spark, sf001):
     row = R.als_holdout_rmse(spark, sf001).first()
     cur = current_ratings(spark.read.parquet(f"{sf001}/ratings.parquet")).withColumn(
