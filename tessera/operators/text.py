@@ -12,6 +12,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.text import tokens
+from tessera.operators.models import deal_out
 from tessera.operators.windows import index_rows
 
 
@@ -72,12 +73,16 @@ def count_vectors(docs: DataFrame, vocabulary: list[str], tokens_col: str = "tok
     return cv.transform(docs)
 
 
+#: Documents that one task of a fit takes at least.
+DOCS_PER_TASK = 500
+
+
 def fit_lda(vectors: DataFrame, k: int = 5, iterations: int = 100, optimizer: str = "em",
             doc_concentration: float = 5.0, topic_concentration: float = 5.0, seed: int = 42):
-    """EM or online LDA on count vectors (the input is cached for the iterations)."""
+    """EM or online LDA on count vectors (the input is dealt out and cached for the iterations)."""
     lda = LDA(k=k, maxIter=iterations, optimizer=optimizer, docConcentration=[doc_concentration],
               topicConcentration=topic_concentration, seed=seed, checkpointInterval=10, featuresCol="features")
-    vectors = vectors.cache()
+    vectors = deal_out(vectors, DOCS_PER_TASK).cache()
     try:
         return lda.fit(vectors)
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.hashing import hash_fraction
 from tessera.functions.text import STOP_WORDS
-from tessera.operators import text
+from tessera.operators import models, text
 from tessera.session import cut_lineage, work_path
 from tessera.sources.tables import file_lines, read_table
 
@@ -17,6 +17,11 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.tokenize(read_table(spark, data_dir, "articles"), "doc_id", "body")
 
 
+def _model_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tokens for jobs that go over them many times: dealt out before articles are cut into words."""
+    return text.tokenize(models.deal_out(read_table(spark, data_dir, "articles"), text.DOCS_PER_TASK), "doc_id", "body")
+
+
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, lower-cased tokens of each article in text order, stop words removed."""
     return _docs(spark, data_dir)
@@ -63,7 +68,7 @@ def topic_model(spark: SparkSession, data_dir: str, k: int = 5, iterations: int
     """Five-topic EM LDA on article term counts (both concentrations 5): each topic's top ten terms with
     weights and their total. The model is saved, its average log likelihood written next to it, and the
     reloaded model scores the corpus without refitting."""
-    docs = _docs(spark, data_dir)
+    docs = cut_lineage(_model_docs(spark, data_dir))
     vocab = text.term_counts(docs).cache()
     vocabulary = [r["term"] for r in vocab.orderBy("term_index").select("term").collect()]
     vectors = text.count_vectors(docs, vocabulary)

@@ -66,3 +66,19 @@ def test_article_topics_cover_every_article(spark, odd_dir):
     for i, body in articles.items():
         assert all(abs(a - b) < 0.01 for a, b in zip(shares[i], shares[first.setdefault(body, i)]))
     assert all(shares[i] == [0.2] * 5 for i, body in articles.items() if not body)
+
+
+def test_many_articles_are_dealt_out_before_they_are_cut_into_words(spark, sf001, monkeypatch):
+    assert X._model_docs(spark, sf001).rdd.getNumPartitions() == X._docs(spark, sf001).rdd.getNumPartitions()  # few stay as they are
+    monkeypatch.setattr(text, "DOCS_PER_TASK", 10)
+    found = X._model_docs(spark, sf001)
+    assert min(found.rdd.glom().map(len).collect()) > 0 and found.rdd.getNumPartitions() > 1
+    assert found.exceptAll(X._docs(spark, sf001)).count() == 0 and found.count() == X._docs(spark, sf001).count()
+
+
+def test_topics_are_fitted_on_documents_of_several_tasks(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(text, "DOCS_PER_TASK", 5)
+    monkeypatch.setattr(text.LDA, "fit", lambda self, rows: dealt.append((rows.rdd.getNumPartitions(), rows.count())))
+    text.fit_lda(spark.range(0, 20, 1, 1))
+    assert dealt == [(4, 20)]
