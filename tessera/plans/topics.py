@@ -97,7 +97,7 @@ def article_topics(spark: SparkSession, data_dir: str, k: int = 5, iterations: i
     Model and vocabulary are saved and read back to score; the topics' top terms are written next to them. Terms that the
     training articles lack are ignored, and an article of such terms alone has equal shares.
     """
-    docs = cut_lineage(lemmatize_articles(spark, data_dir, lexicon(spark, data_dir)).withColumnRenamed("lemmas", "tokens"))
+    docs = cut_lineage(text.lemmatize(_model_docs(spark, data_dir), lexicon(spark, data_dir), out="tokens"))
     base = work_path(spark, "models", "article_topics", source=data_dir)
     train = docs.where(hash_fraction(42, "doc_id") < 0.8)
     text.term_counts(train).write.mode("overwrite").parquet(base + "/vocabulary")
