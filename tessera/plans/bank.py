@@ -137,8 +137,9 @@ def subscription_mlp(spark: SparkSession, data_dir: str, hidden: tuple[int, ...]
               StandardScaler(inputCol="num_raw", outputCol="num", withMean=True, withStd=True),
               VectorAssembler(inputCols=["num"] + oh, outputCol="features")]
     prep = Pipeline(stages=stages).fit(calls.where(F.col("part") == "train"))
-    featured = prep.transform(calls.where(F.col("part") != "test")).select("part", "label", "features").cache()
+    featured = prep.transform(calls.where(F.col("part") != "test")).select("part", "label", "features")
     width = featured.schema["features"].metadata["ml_attr"]["num_attrs"]
+    featured = models.deal_out(featured, rows_per_task=10_000).cache()
     train, valid = featured.where(F.col("part") == "train"), featured.where(F.col("part") == "validation")
     best = None
     for iterations in iteration_choices:

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tessera.operators import metrics
+from tessera.operators import metrics, models
 from tessera.plans import bank as B
 from tessera.plans.common import hash_fraction_sql
 from tests.oracle import assert_matches, duck_rows
@@ -36,3 +36,16 @@ def test_mlp_scores_test_calls(spark):
     _, ids = duck_rows(f"SELECT call_id FROM bank_calls WHERE {hash_fraction_sql(chr(39) + '42:' + chr(39) + ' || call_id')} >= 0.8", sf001)
     assert sorted(r[0] for r in scored.select("call_id").collect()) == sorted(i for (i,) in ids)
     assert metrics.roc_auc_value(scored) > 0.75
+
+
+def test_classifier_trains_on_calls_that_are_dealt_out(spark, sf0001, monkeypatch):
+    class Dealt(Exception):
+        pass
+
+    def deal_out(rows, rows_per_task):
+        assert rows.columns == ["part", "label", "features"]
+        raise Dealt
+
+    monkeypatch.setattr(models, "deal_out", deal_out)
+    with pytest.raises(Dealt):
+        B.subscription_mlp(spark, sf0001)
