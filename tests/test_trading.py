@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import windows
+from tessera.operators import models, windows
 from tessera.plans import trading as P
 from tests.oracle import assert_matches, duck_rows
 
@@ -59,3 +59,16 @@ def test_direction_gbt_holds_out_latest_days(spark, sf001):
     assert scored.select("symbol", "bar_date").exceptAll(expected).count() == 0
     assert expected.exceptAll(scored.select("symbol", "bar_date")).count() == 0
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_deep_trees_are_fitted_in_few_tasks(spark, sf0001, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def cross_validate(pipeline, grid, evaluator, train, rows_per_task=10_000):
+        assert models.training_tasks(200_000, rows_per_task, 12) == 3
+        raise Fitted
+
+    monkeypatch.setattr(models, "cross_validate", cross_validate)
+    with pytest.raises(Fitted):
+        P.price_direction_gbt(spark, sf0001)
